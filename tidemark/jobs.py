@@ -7,15 +7,25 @@ a lazy DataFrame. Jobs that store tables write below ``session.warehouse(spark)`
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.plans import activity as _act
+from tidemark.plans import histories as _hist
+from tidemark.plans import identifiers as _ids
+from tidemark.plans import order_views as _ov
 from tidemark.plans import orders as _orders
+from tidemark.plans import quality as _q
 from tidemark.plans import subscriptions as _subs
 from tidemark.sources.tables import Sources
 
 # Example identifier used when a single-identifier job is run without one: the
 # fleet-wide product instance, which has orders and GX history.
 EXAMPLE_ID = "ID_v3k8q1m0zt"
+# Example moment and renewal window for the snapshot and contract-end jobs.
+EXAMPLE_MOMENT = _dt.datetime(2021, 1, 1)
+EXAMPLE_WINDOW = (_dt.date(2025, 1, 1), _dt.date(2025, 12, 31))
 
 
 def orders_report(spark: SparkSession, root: str) -> DataFrame:
@@ -40,3 +50,202 @@ def legacy_report(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID)
 
 def legacy_report_all_ids(spark: SparkSession, root: str) -> DataFrame:
     return _subs.legacy_report_all_ids(Sources(spark, root))
+
+
+def legacy_report_for_ids(spark: SparkSession, root: str, ids: list[str] | None = None) -> DataFrame:
+    ids = ids if ids is not None else [EXAMPLE_ID, "ID_002h4pj7mk", EXAMPLE_ID]
+    return _subs.legacy_report_for_ids(Sources(spark, root), ids)
+
+
+# ---------------------------------------------------------------- histories
+def product_identity_overlap_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.version_pairs(Sources(spark, root), "identity", inclusive=False, by_component=False)
+
+
+def product_identity_overlap_by_component(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.version_pairs(Sources(spark, root), "identity", inclusive=True, by_component=True)
+
+
+def product_device_overlap_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.version_pairs(Sources(spark, root), "device", inclusive=False, by_component=False)
+
+
+def product_device_overlap_by_component(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.version_pairs(Sources(spark, root), "device", inclusive=True, by_component=True)
+
+
+def product_terminal_overlap_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.version_pairs(Sources(spark, root), "terminal", inclusive=False, by_component=False)
+
+
+def product_terminal_overlap_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.version_pairs(Sources(spark, root), "terminal", inclusive=True, by_component=False)
+
+
+def aligned_versions_strict(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.aligned_versions_strict(Sources(spark, root))
+
+
+def current_configuration(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.current_configuration(Sources(spark, root))
+
+
+def overlap_rule_differences(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.overlap_rule_differences(Sources(spark, root))
+
+
+def product_expansion(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.product_expansion(Sources(spark, root))
+
+
+def instance_profile(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.instance_profile(Sources(spark, root))
+
+
+def instance_profile_inner(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.instance_profile(Sources(spark, root), inner=True)
+
+
+def subscriptions_active_at(spark: SparkSession, root: str, ts: _dt.datetime = EXAMPLE_MOMENT) -> DataFrame:
+    return _hist.subscriptions_active_at(Sources(spark, root), ts)
+
+
+def history_period_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.history_period_anomalies(Sources(spark, root))
+
+
+def version_chain_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.version_chain_overlaps(Sources(spark, root))
+
+
+def current_flag_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.current_flag_conflicts(Sources(spark, root))
+
+
+def orphan_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.orphan_history_rows(Sources(spark, root))
+
+
+def versions_after_disconnect(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.versions_after_disconnect(Sources(spark, root))
+
+
+# ---------------------------------------------------------------- identifiers
+def resolved_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _ids.resolved_ids(Sources(spark, root))
+
+
+def instances_for_resolved_id(spark: SparkSession, root: str, value: str | None = EXAMPLE_ID) -> DataFrame:
+    return _ids.instances_for_resolved_id(Sources(spark, root), value)
+
+
+def resolved_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return _ids.resolved_id_collisions(Sources(spark, root))
+
+
+def shadowed_fallback_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _ids.shadowed_fallback_ids(Sources(spark, root))
+
+
+def blank_or_empty_ids(spark: SparkSession, root: str) -> DataFrame:
+    return _ids.blank_or_empty_ids(Sources(spark, root))
+
+
+def resolved_id_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return _ids.resolved_id_clusters(Sources(spark, root))
+
+
+# ---------------------------------------------------------------- activity
+def monthly_active_instances(spark: SparkSession, root: str) -> DataFrame:
+    return _act.monthly_active_instances(Sources(spark, root))
+
+
+def approx_monthly_active_identities(spark: SparkSession, root: str) -> DataFrame:
+    return _act.approx_monthly_active_identities(Sources(spark, root))
+
+
+def active_service_periods(spark: SparkSession, root: str) -> DataFrame:
+    return _act.active_service_periods(Sources(spark, root))
+
+
+def identity_reuse(spark: SparkSession, root: str) -> DataFrame:
+    return _act.identity_reuse(Sources(spark, root))
+
+
+def terminal_moves(spark: SparkSession, root: str) -> DataFrame:
+    return _act.terminal_moves(Sources(spark, root))
+
+
+def tail_number_history(spark: SparkSession, root: str) -> DataFrame:
+    return _act.tail_number_history(Sources(spark, root))
+
+
+def linked_instance_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return _act.linked_instance_clusters(Sources(spark, root))
+
+
+def approx_distinct_identities_per_account(spark: SparkSession, root: str) -> DataFrame:
+    return _act.approx_distinct_identities_per_account(Sources(spark, root))
+
+
+def approx_version_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return _act.approx_version_duration_quantiles(Sources(spark, root))
+
+
+def upcoming_contract_ends(spark: SparkSession, root: str, start: _dt.date = EXAMPLE_WINDOW[0],
+                           end: _dt.date = EXAMPLE_WINDOW[1]) -> DataFrame:
+    return _act.upcoming_contract_ends(Sources(spark, root), start, end)
+
+
+# ---------------------------------------------------------------- orders views
+def order_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _ov.order_counts_by_month(Sources(spark, root))
+
+
+def latest_order_per_instance(spark: SparkSession, root: str) -> DataFrame:
+    return _ov.latest_order_per_instance(Sources(spark, root))
+
+
+def orders_with_subscriber_instance(spark: SparkSession, root: str) -> DataFrame:
+    return _ov.orders_with_subscriber_instance(Sources(spark, root))
+
+
+def order_subscription_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return _ov.order_subscription_reconciliation(Sources(spark, root))
+
+
+def order_subscription_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return _ov.order_subscription_timeline(Sources(spark, root))
+
+
+# ---------------------------------------------------------------- quality and sizing
+def duplicate_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _q.duplicate_source_rows(Sources(spark, root))
+
+
+def dimension_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return _q.dimension_key_duplicates(Sources(spark, root))
+
+
+def report_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return _q.report_coverage(Sources(spark, root))
+
+
+def network_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    return _q.network_label_variants(Sources(spark, root))
+
+
+def report_fanout_by_instance(spark: SparkSession, root: str) -> DataFrame:
+    return _q.report_fanout_by_instance(Sources(spark, root))
+
+
+def heaviest_report_keys(spark: SparkSession, root: str) -> DataFrame:
+    return _q.heaviest_report_keys(Sources(spark, root))
+
+
+def gx_instances_per_account(spark: SparkSession, root: str) -> DataFrame:
+    return _q.gx_instances_per_account(Sources(spark, root))
+
+
+def legacy_vs_subscriptions_diff(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID) -> DataFrame:
+    return _q.legacy_vs_subscriptions_diff(Sources(spark, root), instance_id)

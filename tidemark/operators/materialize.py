@@ -4,23 +4,27 @@ A job that reuses an expensive intermediate (the version joins of the
 subscription report, an iteration of a graph algorithm) writes it once to the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``). Later passes read
 the stored copy, and a lost executor does not send Spark back through the joins.
-When the session names no checkpoint folder, the plan is returned unchanged and
-Spark recomputes it where it is used.
+When the session names no checkpoint folder, one is set below the shared
+warehouse folder (see ``session.warehouse``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.session import checkpoint_dir
+from tidemark.session import checkpoint_dir, warehouse
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if not d:
-        return df
+def ensure_checkpoint_dir(spark) -> str:
     sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(d)
+    d = sc.getCheckpointDir()
+    if d:
+        return d
+    d = checkpoint_dir(spark) or f"{warehouse(spark)}/_checkpoints"
+    sc.setCheckpointDir(d)
+    return d
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

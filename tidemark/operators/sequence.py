@@ -1,4 +1,4 @@
-"""Numbering each entity's rows in time, without sending a hot entity to one task.
+"""Running aggregates and row numbering per entity, without sending a hot entity to one task.
 
 ``change_sequence(df, by, order_by)`` equals
 
@@ -8,142 +8,174 @@ with every key ascending and NULLs first. Ties on ``order_by`` are broken by the
 remaining columns in column order, so the numbering is deterministic: rows that
 still tie are identical, and which copy takes which number does not matter.
 
+``running_aggregate`` is the general form: running sums and maxima of columns
+over each group in sort order, inclusive or exclusive of the current row.
+
 A plain window puts every row of a partition key into one task. Here:
 
-1. Exact copies are collapsed into one row with a count, with the count combined
-   map-side. However many copies a row has, only one row per map task crosses the
-   shuffle. A copy count above ``rows_per_task`` is cut into chunks, which take
-   part in the ordering like separate rows.
+1. (numbering) Exact copies are collapsed into one row with a count, with the
+   count combined map-side. However many copies a row has, only one row per map
+   task crosses the shuffle. A copy count above ``rows_per_task`` is cut into
+   chunks, which take part in the ordering like separate rows.
 2. Groups above ``rows_per_task`` rows (at most ``max_hot_keys`` of them, a
    bounded broadcast) are cut into ranges of their sort key. The split points
    come from a weighted sample, as Spark's range partitioner chooses its bounds.
    A row's range is the number of split points at or below its key, which is
    monotone in the key. Each (group, range) is windowed on its own task.
-3. The running count inside a range plus the row counts of the group's earlier
-   ranges (a bounded table, broadcast) gives the row's number. The counts come
+3. Each range's running value is combined with the totals (sum or max) of the
+   group's earlier ranges, a bounded table that is broadcast. The totals come
    from the rows themselves, so the result does not depend on how good the split
    points were. The sample only affects balance.
-4. The copies are expanded again, each chunk inside its own range's task.
+4. (numbering) The copies are expanded again, each chunk inside its own range's task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import Tuning, hot_keys
 
 
-def _nulls_first(cols: Sequence[str]):
-    return [F.col(c).asc_nulls_first() for c in cols]
+def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    cond = None
+    for lk, rk in pairs:
+        c = left[lk].eqNullSafe(right[rk])
+        cond = c if cond is None else cond & c
+    return cond
 
 
-def change_sequence(
+def running_aggregate(
     df: DataFrame,
     by: Sequence[str],
-    order_by: Sequence[str],
-    name: str = "change_order",
+    sort_cols: Sequence[str],
+    aggs: Sequence[tuple[str, str, str, bool]],
+    weight: str | None = None,
     tuning: Tuning | None = None,
     hot: DataFrame | None = None,
     seed: int = 17,
 ) -> DataFrame:
-    """Add ``name`` (bigint): each row's 1-based position within its ``by`` group.
-
-    ``hot`` optionally supplies the hot groups (``hot_keys`` output over the
-    ``by`` columns), for instance computed from a cheaper source. Any table gives
-    correct numbers; it only decides which groups are split.
+    """Add running aggregates over each ``by`` group in ``sort_cols`` order (asc, NULLs first).
+
+    ``aggs`` holds ``(output, column, kind, inclusive)`` with ``kind`` ``"sum"`` or
+    ``"max"``. ``inclusive`` says whether the current row counts. Rows that tie
+    on every sort column are taken in an arbitrary order, so make ``sort_cols``
+    total where that matters. ``weight`` names a column used to weight the split
+    points (default: each row counts once). ``hot`` is the hot-group table
+    (``hot_keys`` output over ``by``), computed from ``df`` when omitted.
     """
     by = list(by)
-    order_by = list(order_by)
+    sort_cols = list(sort_cols)
     tuning = tuning or Tuning.of(df.sparkSession)
     cols = df.columns
-    rest = [c for c in cols if c not in by and c not in order_by]
-    sort_cols = order_by + rest + ["_chunk"]
-    C = tuning.rows_per_task
-
-    # 1. collapse exact copies; cut very large copy counts into chunks
-    dist = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    chunked = dist.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / F.lit(C)).cast("long")))
-    ).withColumn("_copies", F.least(F.lit(C).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(C)))
-    chunked = chunked.drop("_n")
-
-    # 2. split points for the hot groups
     if hot is None:
-        hot = hot_keys(df, by, tuning)
+        hot = hot_keys(df, by, tuning, weight=F.col(weight) if weight else None)
     hk = hot.select(*[F.col(b).alias(f"_hk_{b}") for b in by], "_hot_rows", "_salts")
 
-    def on_hot(frame: DataFrame):
-        cond = None
-        for b in by:
-            c = frame[b].eqNullSafe(hk[f"_hk_{b}"])
-            cond = c if cond is None else cond & c
-        return cond
-
     key = F.struct(*[F.col(c) for c in sort_cols])
-    tagged = chunked.join(F.broadcast(hk), on_hot(chunked), "left").drop(*[f"_hk_{b}" for b in by])
+    tagged = df.join(F.broadcast(hk), _null_safe(df, hk, [(b, f"_hk_{b}") for b in by]), "left").drop(
+        *[f"_hk_{b}" for b in by]
+    )
+    w = F.col(weight) if weight else F.lit(1)
     # inclusion probability proportional to the row's weight; about sample_per_split rows per range
-    prob = F.col("_copies") * F.col("_salts") * F.lit(tuning.sample_per_split) / F.col("_hot_rows")
+    prob = w * F.col("_salts") * F.lit(tuning.sample_per_split) / F.col("_hot_rows")
     sample = tagged.where(F.col("_salts").isNotNull() & (F.rand(seed) < prob)).select(*by, "_salts", key.alias("_k"))
-    bounds = sample.groupBy(*by).agg(
-        F.sort_array(F.collect_list("_k")).alias("_s"), F.first("_salts").alias("_b")
-    )
-    bounds = bounds.select(
+    bounds = sample.groupBy(*by).agg(F.sort_array(F.collect_list("_k")).alias("_s"), F.first("_salts").alias("_b"))
+    bounds = bounds.where(F.size("_s") > 0).select(
         *[F.col(b).alias(f"_bk_{b}") for b in by],
         F.expr("transform(sequence(1, _b - 1), i -> _s[cast(floor(i * size(_s) / _b) as int)])").alias("_bounds"),
-    ).where(F.size("_s") > 0)
-
-    cond = None
-    for b in by:
-        c = tagged[b].eqNullSafe(bounds[f"_bk_{b}"])
-        cond = c if cond is None else cond & c
+    )
     bucketed = (
         tagged.withColumn("_is_hot", F.col("_salts").isNotNull())
         .drop("_hot_rows", "_salts")
-        .join(F.broadcast(bounds), cond, "left")
+        .join(F.broadcast(bounds), _null_safe(tagged, bounds, [(b, f"_bk_{b}") for b in by]), "left")
         .drop(*[f"_bk_{b}" for b in by])
         .withColumn(
             "_bucket",
-            F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-                F.size(F.filter("_bounds", lambda x: x <= key))
-            ),
+            F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(F.size(F.filter("_bounds", lambda x: x <= key))),
         )
         .drop("_bounds")
     )
 
-    # 3. running count inside each (group, range), plus earlier ranges of the group
-    w = Window.partitionBy(*by, "_bucket").orderBy(*_nulls_first(sort_cols)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    windowed = bucketed.withColumn("_end", F.sum("_copies").over(w))
-
-    totals = bucketed.where("_is_hot").groupBy(*by, "_bucket").agg(F.sum("_copies").alias("_t"))
-    hot_ranges = hot.select(*by, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_bucket"))
-    cond = None
-    for b in by:
-        c = hot_ranges[b].eqNullSafe(totals[b])
-        cond = c if cond is None else cond & c
-    per_range = hot_ranges.join(totals, cond & (hot_ranges["_bucket"] == totals["_bucket"]), "left").select(
-        *[hot_ranges[b] for b in by], hot_ranges["_bucket"], F.coalesce(totals["_t"], F.lit(0)).alias("_t")
-    )
+    order = [F.col(c).asc_nulls_first() for c in sort_cols]
+    win = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    incl = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    excl = win.rowsBetween(Window.unboundedPreceding, -1)
+    windowed = bucketed
+    for out, col, kind, inclusive in aggs:
+        fn = F.sum if kind == "sum" else F.max
+        windowed = windowed.withColumn(f"_loc_{out}", fn(col).over(incl if inclusive else excl))
+
+    # totals of each range of a hot group, and the combined totals of the ranges before it
+    tot_exprs = []
+    for out, col, kind, _ in aggs:
+        tot_exprs.append((F.sum(col) if kind == "sum" else F.max(col)).alias(f"_t_{out}"))
+    totals = bucketed.where("_is_hot").groupBy(*by, "_bucket").agg(*tot_exprs)
+    ranges = hot.select(*by, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_bucket"))
+    per_range = ranges.join(
+        totals, _null_safe(ranges, totals, [(b, b) for b in by]) & (ranges["_bucket"] == totals["_bucket"]), "left"
+    ).select(*[ranges[b] for b in by], ranges["_bucket"], *[totals[f"_t_{o}"] for o, _, _, _ in aggs])
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    off_cols = []
+    for out, _, kind, _ in aggs:
+        fn = F.sum if kind == "sum" else F.max
+        off_cols.append(fn(f"_t_{out}").over(before).alias(f"_off_{out}"))
     offsets = per_range.select(
-        *[F.col(b).alias(f"_ok_{b}") for b in by],
-        F.col("_bucket").alias("_ok_bucket"),
-        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"),
-    )
-    cond = windowed["_bucket"] == offsets["_ok_bucket"]
-    for b in by:
-        cond = cond & windowed[b].eqNullSafe(offsets[f"_ok_{b}"])
-    numbered = windowed.join(F.broadcast(offsets), cond, "left").withColumn(
-        "_start", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_end") - F.col("_copies") + 1
+        *[F.col(b).alias(f"_ok_{b}") for b in by], F.col("_bucket").alias("_ok_bucket"), *off_cols
     )
+    cond = (windowed["_bucket"] == offsets["_ok_bucket"]) & _null_safe(windowed, offsets, [(b, f"_ok_{b}") for b in by])
+    joined = windowed.join(F.broadcast(offsets), cond, "left")
+    outs = []
+    for out, _, kind, _ in aggs:
+        loc, off = F.col(f"_loc_{out}"), F.col(f"_off_{out}")
+        if kind == "sum":
+            outs.append((F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))).alias(out))
+        else:
+            outs.append(F.greatest(loc, off).alias(out))
+    return joined.select(*cols, *outs)
 
-    # 4. expand copies back to rows
-    out = numbered.withColumn(
-        name,
-        F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_copies") - 1)),
-    )
+
+def change_sequence(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    name: str = "change_order",
+    tuning: Tuning | None = None,
+    hot: DataFrame | None = None,
+    seed: int = 17,
+) -> DataFrame:
+    """Add ``name`` (bigint): each row's 1-based position within its ``by`` group.
+
+    ``hot`` optionally supplies the hot groups (``hot_keys`` output over the
+    ``by`` columns), for instance computed from a cheaper source. Any table gives
+    correct numbers; it only decides which groups are split.
+    """
+    by = list(by)
+    order_by = list(order_by)
+    tuning = tuning or Tuning.of(df.sparkSession)
+    cols = df.columns
+    rest = [c for c in cols if c not in by and c not in order_by]
+    C = tuning.rows_per_task
+
+    # collapse exact copies; cut very large copy counts into chunks
+    dist = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    chunked = dist.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / F.lit(C)).cast("long")))
+    ).withColumn("_copies", F.least(F.lit(C).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(C)))
+    chunked = chunked.drop("_n")
+    if hot is None:
+        hot = hot_keys(df, by, tuning)
+    numbered = running_aggregate(
+        chunked,
+        by,
+        order_by + rest + ["_chunk"],
+        [("_end", "_copies", "sum", True)],
+        weight="_copies",
+        tuning=tuning,
+        hot=hot,
+        seed=seed,
+    ).withColumn("_start", F.col("_end") - F.col("_copies") + 1)
+    out = numbered.withColumn(name, F.explode(F.sequence(F.col("_start"), F.col("_end"))))
     return out.select(*cols, F.col(name).cast("long").alias(name))

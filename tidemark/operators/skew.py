@@ -113,7 +113,8 @@ def salted_join(
     ``how`` is ``inner`` or ``left``. ``condition`` is an optional callable
     ``(left_df, right_df) -> Column`` for a residual predicate (an overlap test,
     say). ``hot`` is the hot-key table of the left keys (see ``hot_keys``); it is
-    computed from ``left`` when omitted. Keys compare with ``=``, so NULL keys
+    computed from ``left`` when omitted, and may cover only the leading join
+    keys (a hot instance is split whatever its component). Keys compare with ``=``, so NULL keys
     never match. Output holds all columns of both sides.
     """
     spark = left.sparkSession
@@ -122,9 +123,12 @@ def salted_join(
     rkeys = [rk for _, rk in on]
     if hot is None:
         hot = hot_keys(left, lkeys, tuning)
-    lt = tag_hot(left, lkeys, hot, hot.columns[: len(lkeys)])
+    # the hot table may be keyed on a leading part of the join keys
+    hot_cols = [c for c in hot.columns if c not in ("_hot_rows", "_salts")]
+    n = len(hot_cols)
+    lt = tag_hot(left, lkeys[:n], hot, hot_cols)
     lt = lt.withColumn("_salt", row_salt(lt)).drop("_salts")
-    rt = tag_hot(right, rkeys, hot, hot.columns[: len(rkeys)])
+    rt = tag_hot(right, rkeys[:n], hot, hot_cols)
     rt = rt.withColumn(
         "_rsalt",
         F.explode(

@@ -170,9 +170,9 @@ def version_tails(src: Sources, how: str, inclusive: bool, by_component: bool, t
     tuning = tuning or Tuning.of(src.spark)
     p = products(src)
     keys = [K, "component_id"] if by_component else [K]
-    pk = src.cols("product_version", *keys)
-    hot_k = hot_keys(pk, [K], tuning)
-    hot_kc = hot_keys(pk, keys, tuning) if by_component else hot_k
+    # hot instances are split whatever the component (the hot table covers the leading key)
+    hot_k = hot_keys(src.cols("product_version", K), [K], tuning)
+    hot_kc = hot_k
     identity = src.cols("identity_version", K, "component_id", "network_identity", "msisdn_usage",
                         "related_from_dttm", "related_to_dttm", "is_current_record")
     device = src.cols("device_version", K, "component_id", "nsd_type", "related_from_dttm", "related_to_dttm", "is_current_record")
@@ -186,7 +186,7 @@ def version_tails(src: Sources, how: str, inclusive: bool, by_component: bool, t
     t = interval_join(t, terminal, [K], ANCHOR,
                       {"terminal_provisioning_key": "terminal_provisioning_key", "gx_terminal_did": "gx_terminal_did",
                        "terminal_network": "terminal_network", "actual_activation_date_time": "related_from_dttm",
-                       "is_latest": "is_current_record"},
+                       "is_latest": "is_current_record", "terminal_to": "related_to_dttm"},
                       how=how, inclusive=inclusive, hot=hot_k, tuning=tuning)
     return t.withColumn("gx_flag", gx_flag(F.col("component_name"), F.col("msisdn_usage"), F.col("terminal_network")))
 
@@ -219,19 +219,23 @@ def _combine(heads: DataFrame, tails: DataFrame, tuning: Tuning) -> DataFrame:
     ).select(*REPORT_COLUMNS)
 
 
-def subscriptions_report(src: Sources, sdp_instance_id: str | None = None, tuning: Tuning | None = None) -> DataFrame:
+def subscriptions_report(
+    src: Sources, sdp_instance_id: str | None = None, instances: DataFrame | None = None, tuning: Tuning | None = None
+) -> DataFrame:
     """The subscription history report (29 columns).
 
     ``sdp_instance_id`` restricts it to instances whose primary id equals the value
-    exactly (no fallback), before numbering.
+    exactly (no fallback), before numbering. ``instances`` restricts it to the
+    given instance rows (``INSTANCE_COLUMNS``) the same way.
     """
     tuning = tuning or Tuning.of(src.spark)
-    inst = src.cols("subscriber_instance", *INSTANCE_COLUMNS)
+    inst = instances if instances is not None else src.cols("subscriber_instance", *INSTANCE_COLUMNS)
     if sdp_instance_id is not None:
         inst = inst.where(F.col("sdp_instance_id") == F.lit(sdp_instance_id))
+    restricted = sdp_instance_id is not None or instances is not None
     heads = instance_heads(src, inst, how="left", tuning=tuning)
     tails = version_tails(src, how="left", inclusive=True, by_component=True, tuning=tuning)
-    if sdp_instance_id is not None:
+    if restricted:
         ids = inst.select(F.col(K).alias("_ks")).distinct()
         tails = tails.join(ids, tails[K] == ids["_ks"], "left_semi")
     tails = materialize(tails)
