@@ -8,16 +8,19 @@ a lazy DataFrame. Jobs that store tables write below ``session.warehouse(spark)`
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib as _hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import activity as _act
 from tidemark.plans import histories as _hist
 from tidemark.plans import identifiers as _ids
+from tidemark.plans import maintenance as _maint
 from tidemark.plans import order_views as _ov
 from tidemark.plans import orders as _orders
 from tidemark.plans import quality as _q
 from tidemark.plans import subscriptions as _subs
+from tidemark.session import warehouse as _warehouse
 from tidemark.sources.tables import Sources
 
 # Example identifier used when a single-identifier job is run without one: the
@@ -249,3 +252,23 @@ def gx_instances_per_account(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_vs_subscriptions_diff(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID) -> DataFrame:
     return _q.legacy_vs_subscriptions_diff(Sources(spark, root), instance_id)
+
+
+# ---------------------------------------------------------------- stored tables
+def output_root(spark: SparkSession, root: str, job: str) -> str:
+    """Where a job stores its tables for a given input folder: below the shared warehouse."""
+    tag = _hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    base = root.rstrip("/").rsplit("/", 1)[-1] or "root"
+    return f"{_warehouse(spark)}/tidemark/{job}/{base}-{tag}"
+
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    return _maint.refresh_reports(Sources(spark, root), output_root(spark, root, "reports"))
+
+
+def source_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    return _maint.source_snapshot_load(spark, root, output_root(spark, root, "staging"))
+
+
+def consistent_instance_sample(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
+    return _maint.consistent_instance_sample(Sources(spark, root), fraction, output_root(spark, root, f"sample-{fraction}"))

@@ -48,24 +48,43 @@ REPORT_COLUMNS = [
 
 
 def lookup_combinations(
-    offering: DataFrame, customer: DataFrame, site: DataFrame, site_columns: list[str] | None = None
+    offering: DataFrame,
+    customer: DataFrame,
+    site: DataFrame,
+    site_columns: list[str] | None = None,
+    sims: DataFrame | None = None,
+    terms: DataFrame | None = None,
 ) -> DataFrame:
     """Per product instance, every combination of its offering, customer and site rows.
 
     A side without rows contributes one NULL row, as a chain of left joins would
     (keys with no lookup row at all get no combination: their orders stay
-    NULL-filled). Adds ``_f`` (combinations of the key) and ``_combo_rank``.
+    NULL-filled). ``sims`` (``product_specification_id`` per instance) adds one
+    side more, and ``terms`` then adds ``minimum_subscription_period`` by instance
+    and specification. Adds ``_f`` (combinations of the key) and ``_combo_rank``.
     """
     site_columns = site_columns or ["remote_site_id"]
     o = offering.select(F.col(KEY).alias("_ko"), "product_offering_id", "secondary_flag")
     c = customer.select(F.col(KEY).alias("_kc"), "customer_division", "customer_folder")
     s = site.select(F.col(KEY).alias("_ks"), *site_columns)
     oc = o.join(c, o["_ko"] == c["_kc"], "full").select(F.coalesce("_ko", "_kc").alias("_koc"), *o.columns[1:], *c.columns[1:])
-    ocs = oc.join(s, oc["_koc"] == s["_ks"], "full").select(
+    combos = oc.join(s, oc["_koc"] == s["_ks"], "full").select(
         F.coalesce("_koc", "_ks").alias(KEY), *oc.columns[1:], *s.columns[1:]
     )
-    combos = ocs.where(F.col(KEY).isNotNull())
     lookup_cols = ["product_offering_id", "secondary_flag", "customer_division", "customer_folder"] + site_columns
+    if sims is not None:
+        m = sims.select(F.col(KEY).alias("_km"), "product_specification_id")
+        combos = combos.join(m, combos[KEY] == m["_km"], "full").select(
+            F.coalesce(KEY, "_km").alias(KEY), *lookup_cols, "product_specification_id"
+        )
+        lookup_cols = lookup_cols + ["product_specification_id"]
+        if terms is not None:
+            t = terms.select(F.col(KEY).alias("_kt"), F.col("product_specification_id").alias("_st"), "minimum_subscription_period")
+            combos = combos.join(
+                t, (combos[KEY] == t["_kt"]) & (combos["product_specification_id"] == t["_st"]), "left"
+            ).drop("_kt", "_st")
+            lookup_cols = lookup_cols + ["minimum_subscription_period"]
+    combos = combos.where(F.col(KEY).isNotNull())
     ranked = change_sequence(combos, [KEY], lookup_cols, name="_combo_rank")
     sizes = combos.groupBy(F.col(KEY).alias("_kf")).agg(F.count(F.lit(1)).alias("_f"))
     return ranked.join(sizes, ranked[KEY] == sizes["_kf"], "left").drop("_kf")
@@ -76,16 +95,28 @@ def number_orders(orders: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     return change_sequence(orders, [KEY], ORDER_SORT, name="_order_rank", hot=hot)
 
 
-def orders_with_lookups(src: Sources, orders: DataFrame, site_columns: list[str] | None = None, tuning: Tuning | None = None) -> DataFrame:
-    """Numbered order rows joined to their lookup combinations (all helper columns kept)."""
+def orders_with_lookups(
+    src: Sources, orders: DataFrame, site_columns: list[str] | None = None, tuning: Tuning | None = None,
+    keys: DataFrame | None = None, sims: DataFrame | None = None, terms: DataFrame | None = None,
+) -> DataFrame:
+    """Numbered order rows joined to their lookup combinations (all helper columns kept).
+
+    ``keys`` (column ``_only_k``) restricts the lookups to those product instances.
+    """
     tuning = tuning or Tuning.of(orders.sparkSession)
     hot = hot_keys(orders, [KEY], tuning)
     ranked = number_orders(orders, hot=hot)
+
+    def only(df: DataFrame) -> DataFrame:
+        return df if keys is None else df.join(keys, df[KEY] == keys["_only_k"], "left_semi")
+
     combos = lookup_combinations(
-        src.cols("offering_instance", KEY, "product_offering_id", "secondary_flag"),
-        src.cols("package_customer", KEY, "customer_division", "customer_folder"),
-        src.cols("package_site", KEY, *(site_columns or ["remote_site_id"])),
+        only(src.cols("offering_instance", KEY, "product_offering_id", "secondary_flag")),
+        only(src.cols("package_customer", KEY, "customer_division", "customer_folder")),
+        only(src.cols("package_site", KEY, *(site_columns or ["remote_site_id"]))),
         site_columns,
+        sims=None if sims is None else only(sims),
+        terms=None if terms is None else only(terms),
     )
     right = combos.withColumnRenamed(KEY, "_kl")
     joined = salted_join(ranked, right, [(KEY, "_kl")], "left", hot=hot, tuning=tuning)
@@ -102,9 +133,11 @@ def orders_report(src: Sources, instance_id: str | None = None, tuning: Tuning |
     match; ``None`` means every instance).
     """
     orders = src.cols("service_orders", *ORDER_COLUMNS)
+    keys = None
     if instance_id is not None:
         orders = orders.where(F.col(KEY) == F.lit(instance_id))
-    out = orders_with_lookups(src, orders, tuning=tuning)
+        keys = orders.sparkSession.createDataFrame([(instance_id,)], "_only_k string")
+    out = orders_with_lookups(src, orders, tuning=tuning, keys=keys)
     return out.select(
         KEY,
         "sigma_order_number",
@@ -119,21 +152,20 @@ def orders_report(src: Sources, instance_id: str | None = None, tuning: Tuning |
 def orders_with_sims(src: Sources, package_sim: DataFrame, tuning: Tuning | None = None) -> DataFrame:
     """Order report variant with one row per SIM card of the product instance.
 
-    The site's ``product_specification_id`` is replaced by the SIM's (NULL when the
-    instance has no SIM). Numbering follows the report rule over the SIM rows.
+    The SIM's ``product_specification_id`` is reported (NULL when the instance has
+    no SIM), in place of the site's. Numbering follows the report rule over the
+    SIM rows.
     """
-    base = orders_report(src, tuning=tuning).drop("change_order")
-    sims = package_sim.select(F.col(KEY).alias("_ksim"), F.col("product_specification_id"))
-    out = base.join(sims, base[KEY] == sims["_ksim"], "left").drop("_ksim")
-    return change_sequence(out, [KEY], ["order_date", "sigma_order_number", "order_type", "modify_order_type"], tuning=tuning)
+    orders = src.cols("service_orders", *ORDER_COLUMNS)
+    out = orders_with_lookups(src, orders, tuning=tuning, sims=package_sim)
+    return out.select(KEY, "sigma_order_number", "order_type", F.col("order_subtype").alias("modify_order_type"),
+                      "order_date", *LOOKUP_COLUMNS, "product_specification_id", "change_order")
 
 
 def orders_with_sim_terms(src: Sources, package_sim: DataFrame, package_product: DataFrame, tuning: Tuning | None = None) -> DataFrame:
     """After the SIM step, add ``minimum_subscription_period`` by instance and specification."""
-    sims = orders_with_sims(src, package_sim, tuning=tuning)
-    terms = package_product.select(
-        F.col(KEY).alias("_kt"), F.col("product_specification_id").alias("_st"), "minimum_subscription_period"
-    )
-    return sims.join(
-        terms, (sims[KEY] == terms["_kt"]) & (sims["product_specification_id"] == terms["_st"]), "left"
-    ).drop("_kt", "_st")
+    orders = src.cols("service_orders", *ORDER_COLUMNS)
+    out = orders_with_lookups(src, orders, tuning=tuning, sims=package_sim, terms=package_product)
+    return out.select(KEY, "sigma_order_number", "order_type", F.col("order_subtype").alias("modify_order_type"),
+                      "order_date", *LOOKUP_COLUMNS, "product_specification_id", "minimum_subscription_period",
+                      "change_order")

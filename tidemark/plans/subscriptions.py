@@ -160,24 +160,34 @@ def products(src: Sources) -> DataFrame:
     return p.select(K, *[F.col(s).alias(o) for o, s in PRODUCT_COLUMNS.items()])
 
 
-def version_tails(src: Sources, how: str, inclusive: bool, by_component: bool, tuning: Tuning | None = None) -> DataFrame:
+def _only(df: DataFrame, ids: DataFrame | None) -> DataFrame:
+    if ids is None:
+        return df
+    return df.join(ids, df[K] == ids["_only_k"], "left_semi")
+
+
+def version_tails(
+    src: Sources, how: str, inclusive: bool, by_component: bool, tuning: Tuning | None = None, ids: DataFrame | None = None
+) -> DataFrame:
     """Product versions with the identity, device and terminal versions overlapping each.
 
     Every combination is a row. ``how="left"`` keeps a product version without
     matches (NULL-filled); ``"inner"`` drops it. ``by_component`` also matches
-    identity and device on the product's ``component_id``.
+    identity and device on the product's ``component_id``. ``ids`` (column
+    ``_only_k``) restricts every version table to those instances before joining.
     """
     tuning = tuning or Tuning.of(src.spark)
-    p = products(src)
+    p = _only(products(src), ids)
     keys = [K, "component_id"] if by_component else [K]
     # hot instances are split whatever the component (the hot table covers the leading key)
     hot_k = hot_keys(src.cols("product_version", K), [K], tuning)
     hot_kc = hot_k
-    identity = src.cols("identity_version", K, "component_id", "network_identity", "msisdn_usage",
-                        "related_from_dttm", "related_to_dttm", "is_current_record")
-    device = src.cols("device_version", K, "component_id", "nsd_type", "related_from_dttm", "related_to_dttm", "is_current_record")
-    terminal = src.cols("terminal_version", K, "terminal_provisioning_key", "gx_terminal_did", "terminal_network",
-                        "related_from_dttm", "related_to_dttm", "is_current_record")
+    identity = _only(src.cols("identity_version", K, "component_id", "network_identity", "msisdn_usage",
+                              "related_from_dttm", "related_to_dttm", "is_current_record"), ids)
+    device = _only(src.cols("device_version", K, "component_id", "nsd_type", "related_from_dttm", "related_to_dttm",
+                            "is_current_record"), ids)
+    terminal = _only(src.cols("terminal_version", K, "terminal_provisioning_key", "gx_terminal_did", "terminal_network",
+                              "related_from_dttm", "related_to_dttm", "is_current_record"), ids)
     t = interval_join(p, identity, keys, ANCHOR,
                       {"network_identity": "network_identity", "msisdn_usage": "msisdn_usage", "identity_is_current": "is_current_record"},
                       how=how, inclusive=inclusive, hot=hot_kc, tuning=tuning)
@@ -233,11 +243,9 @@ def subscriptions_report(
     if sdp_instance_id is not None:
         inst = inst.where(F.col("sdp_instance_id") == F.lit(sdp_instance_id))
     restricted = sdp_instance_id is not None or instances is not None
+    ids = inst.select(F.col(K).alias("_only_k")).distinct() if restricted else None
     heads = instance_heads(src, inst, how="left", tuning=tuning)
-    tails = version_tails(src, how="left", inclusive=True, by_component=True, tuning=tuning)
-    if restricted:
-        ids = inst.select(F.col(K).alias("_ks")).distinct()
-        tails = tails.join(ids, tails[K] == ids["_ks"], "left_semi")
+    tails = version_tails(src, how="left", inclusive=True, by_component=True, tuning=tuning, ids=ids)
     tails = materialize(tails)
     return _combine(heads, tails, tuning)
 
@@ -247,13 +255,12 @@ def legacy_rows(src: Sources, instances: DataFrame, tuning: Tuning | None = None
     tuning = tuning or Tuning.of(src.spark)
     inst = instances.withColumn("product_offering_instance_id", resolve_id())
     heads = instance_heads(src, inst, how="inner", tuning=tuning)
-    tails = version_tails(src, how="inner", inclusive=False, by_component=False, tuning=tuning)
+    ids = heads.select(F.col(K).alias("_only_k")).distinct()
+    tails = version_tails(src, how="inner", inclusive=False, by_component=False, tuning=tuning, ids=ids)
     tails = tails.where("gx_flag").withColumn(
         "is_current_record__c",
         all_true(F.col("product_is_current"), F.col("identity_is_current"), F.col("device_is_current"), F.col("is_latest")),
     )
-    ids = heads.select(F.col(K).alias("_ks")).distinct()
-    tails = tails.join(ids, tails[K] == ids["_ks"], "left_semi")
     tail_hot = hot_keys(src.cols("product_version", K), [K], tuning)
     t = tails.withColumnRenamed(K, "_kt")
     rows = salted_join(t, heads, [("_kt", K)], "inner", hot=tail_hot.withColumnRenamed(K, "_kt"), tuning=tuning)
