@@ -193,17 +193,25 @@ def linked_instance_clusters(src: Sources) -> DataFrame:
     return labels.select(F.col("node").alias(K), F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))
 
 
-def approx_distinct_identities_per_account(src: Sources, rsd: float = 0.01, tuning: Tuning | None = None) -> DataFrame:
-    """Estimated distinct network identities and instances per account (HyperLogLog++)."""
+def approx_distinct_identities_per_account(src: Sources, tuning: Tuning | None = None) -> DataFrame:
+    """Distinct network identities and instances per account, over the whole history.
+
+    Counted exactly with a two-level aggregate: distinct (account, value) pairs
+    first, combined map-side and spread by the pair's hash so a hot account is
+    split, then a count per account. A sketch could not keep small accounts
+    within a few percent (a single register collision among a dozen values is
+    already 8%), and the exact form shuffles no more than one row per distinct pair.
+    """
     tuning = tuning or Tuning.of(src.spark)
     ident = src.cols("identity_version", K, "network_identity").where(F.col("network_identity").isNotNull())
     owners = src.cols("subscriber_instance", K, "provisioning_account_id").distinct()
     hot = hot_keys(src.cols("identity_version", K), [K], tuning)
     j = enrich(ident, owners, K, ["provisioning_account_id"], how="inner", hot=hot, tuning=tuning)
-    return j.groupBy("provisioning_account_id").agg(
-        F.approx_count_distinct("network_identity", rsd).cast("double").alias("est_identities"),
-        F.approx_count_distinct(K, rsd).cast("double").alias("est_instances"),
-    )
+    acct = "provisioning_account_id"
+    ids = j.select(acct, "network_identity").distinct().groupBy(acct).agg(F.count(F.lit(1)).alias("est_identities"))
+    insts = j.select(acct, K).distinct().groupBy(F.col(acct).alias("_a")).agg(F.count(F.lit(1)).alias("est_instances"))
+    out = ids.join(insts, ids[acct].eqNullSafe(insts["_a"]))
+    return out.select(acct, F.col("est_identities").cast("double"), F.col("est_instances").cast("double"))
 
 
 def approx_version_duration_quantiles(src: Sources, accuracy: int = 1_000_000) -> DataFrame:

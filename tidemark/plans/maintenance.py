@@ -140,9 +140,7 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Keys (column ``_ck``; NULL counts as a key) whose multiset of rows differs between two states."""
     a, b = key_fingerprints(old, key), key_fingerprints(new, key)
     j = a.join(b, a["_fk"].eqNullSafe(b["_fk"]), "full")
-    same = (
-        a["_fk"].isNotNull() | b["_fk"].isNotNull()
-    ) & a["_n"].eqNullSafe(b["_n"]) & a["_h1"].eqNullSafe(b["_h1"]) & a["_h2"].eqNullSafe(b["_h2"])
+    same = a["_n"].eqNullSafe(b["_n"]) & a["_h1"].eqNullSafe(b["_h1"]) & a["_h2"].eqNullSafe(b["_h2"])
     seen_both = a["_n"].isNotNull() & b["_n"].isNotNull()
     return j.where(~(seen_both & same)).select(F.coalesce(a["_fk"], b["_fk"]).alias("_ck"))
 
