@@ -103,10 +103,10 @@ def running_aggregate(
     win = Window.partitionBy(*by, "_bucket").orderBy(*order)
     incl = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = win.rowsBetween(Window.unboundedPreceding, -1)
-    windowed = bucketed
-    for out, col, kind, inclusive in aggs:
-        fn = F.sum if kind == "sum" else F.max
-        windowed = windowed.withColumn(f"_loc_{out}", fn(col).over(incl if inclusive else excl))
+    windowed = bucketed.withColumns({
+        f"_loc_{out}": (F.sum if kind == "sum" else F.max)(col).over(incl if inclusive else excl)
+        for out, col, kind, inclusive in aggs
+    })
 
     # totals of each range of a hot group, and the combined totals of the ranges before it
     tot_exprs = []

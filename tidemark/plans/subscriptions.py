@@ -219,11 +219,10 @@ def _combine(heads: DataFrame, tails: DataFrame, tuning: Tuning) -> DataFrame:
     # instances without tails: one NULL-filled row per head
     tail_keys = tails.select(F.col(K).alias("_kt")).distinct()
     unmatched = heads_ranked.join(tail_keys, heads_ranked[K] == tail_keys["_kt"], "left_anti")
-    for c in TAIL_COLUMNS:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(tails.schema[c].dataType))
+    tail_types = {f.name: f.dataType for f in tails.schema.fields}
+    unmatched = unmatched.withColumns({c: F.lit(None).cast(tail_types[c]) for c in TAIL_COLUMNS})
     # the flag is never NULL: no version carries the label
-    unmatched = unmatched.withColumn("gx_flag", F.lit(False))
-    unmatched = unmatched.withColumn("_tail_rank", F.lit(1).cast("long"))
+    unmatched = unmatched.withColumns({"gx_flag": F.lit(False), "_tail_rank": F.lit(1).cast("long")})
     cols = [K] + HEAD_COLUMNS + TAIL_COLUMNS + ["_tail_rank", "_head_rank", "_heads"]
     both = matched.select(*cols).unionByName(unmatched.select(*cols))
     return both.withColumn(

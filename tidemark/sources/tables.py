@@ -171,16 +171,23 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    columns: Iterable[str] | None = None,
+    file_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read one source by name, keeping only ``columns`` (default: all declared ones).
 
     Columns are bound by name and cast to the declared type; a missing column or an
     unreadable type raises ``SchemaMismatch``. Extra source columns are ignored.
+    ``file_schema`` is the files' own schema when already known, which spares
+    reading the footers again.
     """
     declared = dict(SCHEMAS[name])
     wanted = list(columns) if columns is not None else list(declared)
-    raw = spark.read.parquet(table_path(root, name))
+    reader = spark.read if file_schema is None else spark.read.schema(file_schema)
+    raw = reader.parquet(table_path(root, name))
     actual = {f.name: f.dataType for f in raw.schema.fields}
     out = []
     for col in wanted:
@@ -204,6 +211,14 @@ class Sources(Mapping):
         self.spark = spark
         self.root = root
         self._overrides = dict(overrides or {})
+        self._file_schemas: dict[str, T.StructType] = {}
+
+    def _read(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
+        # Every call makes a fresh relation (so self-joins stay unambiguous); the
+        # files' schema is inferred once per table.
+        if name not in self._file_schemas:
+            self._file_schemas[name] = self.spark.read.parquet(table_path(self.root, name)).schema
+        return read_table(self.spark, self.root, name, columns, self._file_schemas[name])
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._overrides:
@@ -212,7 +227,7 @@ class Sources(Mapping):
             raise KeyError(name)
         if self.root is None:
             raise KeyError(f"{name}: no root and no override")
-        return read_table(self.spark, self.root, name)
+        return self._read(name)
 
     def __iter__(self):
         return iter(ALL_TABLES)
@@ -224,9 +239,11 @@ class Sources(Mapping):
         """The named columns of one source (pruned at the scan when read from files)."""
         if name in self._overrides:
             return self._overrides[name].select(*columns)
-        return read_table(self.spark, self.root, name, columns)
+        return self._read(name, columns)
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
         merged = dict(self._overrides)
         merged.update(tables)
-        return Sources(self.spark, self.root, merged)
+        out = Sources(self.spark, self.root, merged)
+        out._file_schemas = dict(self._file_schemas)
+        return out
