@@ -36,7 +36,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import Tuning, hot_keys
+from tidemark.operators.skew import Tuning, has_rows, hot_keys
 
 
 def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -72,6 +72,17 @@ def running_aggregate(
     cols = df.columns
     if hot is None:
         hot = hot_keys(df, by, tuning, weight=F.col(weight) if weight else None)
+    order = [F.col(c).asc_nulls_first() for c in sort_cols]
+    if not has_rows(hot):
+        # no group needs splitting: one window per group
+        win = Window.partitionBy(*by).orderBy(*order)
+        incl = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        excl = win.rowsBetween(Window.unboundedPreceding, -1)
+        outs = []
+        for out, col, kind, inclusive in aggs:
+            v = (F.sum if kind == "sum" else F.max)(col).over(incl if inclusive else excl)
+            outs.append((F.coalesce(v, F.lit(0)) if kind == "sum" else v).alias(out))
+        return df.select(*cols, *outs)
     hk = hot.select(*[F.col(b).alias(f"_hk_{b}") for b in by], "_hot_rows", "_salts")
 
     key = F.struct(*[F.col(c) for c in sort_cols])
@@ -99,7 +110,6 @@ def running_aggregate(
         .drop("_bounds")
     )
 
-    order = [F.col(c).asc_nulls_first() for c in sort_cols]
     win = Window.partitionBy(*by, "_bucket").orderBy(*order)
     incl = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = win.rowsBetween(Window.unboundedPreceding, -1)

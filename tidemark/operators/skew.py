@@ -4,7 +4,9 @@ Any join key may be hot: one product instance can hold a tenth or more of all
 orders, one account a tenth of all instances. A plain shuffle join sends all of
 a hot key's rows to one task. Here the hot keys of the big side are found with a
 cheap, map-side-combined count over the key columns only. The result is cut to the
-``max_hot_keys`` largest, so its size is bounded and it is safe to broadcast.
+``max_hot_keys`` largest, so its size is bounded: it is brought to the driver and
+held as a local table, which is safe to broadcast. When no key is hot the joins
+and numberings take the plain path and the plan carries no salting at all.
 Every other key takes the ordinary shuffle path, which handles it exactly. A hot
 key's rows are spread over ``salts`` tasks by a deterministic hash of the row,
 and the matching rows of the other side are copied once per salt.
@@ -60,7 +62,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], tuning: Tuning, weight: Column
     w = F.lit(1) if weight is None else weight
     counts = df.select(*keys, w.cast("long").alias("_w")).groupBy(*keys).agg(F.sum("_w").alias("_hot_rows"))
     limit = tuning.rows_per_task
-    return (
+    top = (
         counts.where(F.col("_hot_rows") > F.lit(limit))
         .orderBy(F.col("_hot_rows").desc())
         .limit(tuning.max_hot_keys)
@@ -69,6 +71,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str], tuning: Tuning, weight: Column
             F.least(F.lit(tuning.max_salts), F.ceil(F.col("_hot_rows") / F.lit(limit))).cast("int"),
         )
     )
+    # at most max_hot_keys rows, so collecting is bounded
+    return df.sparkSession.createDataFrame(top.collect(), top.schema)
+
+
+def has_rows(hot: DataFrame) -> bool:
+    """Whether a hot-key table holds any key (a local table: no Spark job is run)."""
+    return not hot.isEmpty()
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -123,6 +132,14 @@ def salted_join(
     rkeys = [rk for _, rk in on]
     if hot is None:
         hot = hot_keys(left, lkeys, tuning)
+    if not has_rows(hot):
+        plain = None
+        for lk, rk in on:
+            c = left[lk] == right[rk]
+            plain = c if plain is None else plain & c
+        if condition is not None:
+            plain = plain & condition(left, right)
+        return left.join(right, plain, how)
     # the hot table may be keyed on a leading part of the join keys
     hot_cols = [c for c in hot.columns if c not in ("_hot_rows", "_salts")]
     n = len(hot_cols)
