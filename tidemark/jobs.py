@@ -133,6 +133,10 @@ def versions_after_disconnect(spark: SparkSession, root: str) -> DataFrame:
     return _hist.versions_after_disconnect(Sources(spark, root))
 
 
+def subscription_plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _hist.subscription_plan_changes(Sources(spark, root))
+
+
 # ---------------------------------------------------------------- identifiers
 def resolved_ids(spark: SparkSession, root: str) -> DataFrame:
     return _ids.resolved_ids(Sources(spark, root))

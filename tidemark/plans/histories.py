@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.ids import all_true, gx_flag
 from tidemark.functions.periods import in_force_at, never_null, overlaps
 from tidemark.operators.joins import enrich, interval_join
-from tidemark.operators.sequence import running_aggregate
+from tidemark.operators.sequence import change_sequence, running_aggregate
 from tidemark.operators.skew import Tuning, hot_keys
 from tidemark.plans.subscriptions import ANCHOR, K, instance_heads, products, version_tails
 from tidemark.sources.tables import HISTORY_TABLES, Sources
@@ -259,3 +259,28 @@ def versions_after_disconnect(src: Sources, tuning: Tuning | None = None) -> Dat
         "history", K, "component_id", FROM, "disconnect_dttm",
         F.floor(micros / F.lit(86_400_000_000)).cast("long").alias("days_after"),
     )
+
+
+def subscription_plan_changes(src: Sources, tuning: Tuning | None = None) -> DataFrame:
+    """Plan migrations: each product version whose plan differs from the version before it.
+
+    A chain is one instance and component (a NULL component is a chain of its
+    own); rows without an instance belong to none. Versions are taken in start
+    order, NULL starts first, ties broken by plan name and end. The previous
+    version is found by numbering each chain with the skew-safe
+    ``change_sequence`` and joining position ``n`` to ``n - 1`` on the chain.
+    That join is one-to-one, so a long chain spreads over many tasks instead of
+    being read in order by one. A NULL plan next to a named plan counts as a
+    change.
+    """
+    tuning = tuning or Tuning.of(src.spark)
+    v = src.cols("product_version", K, "component_id", FROM, "subscription_plan_name", TO).where(F.col(K).isNotNull())
+    numbered = change_sequence(v, [K, "component_id"], [FROM], name="_n", tuning=tuning)
+    cur = numbered.select(K, "component_id", F.col("_n").alias("version_number"),
+                          F.col("subscription_plan_name").alias("new_plan"), F.col(FROM).alias("changed_at"))
+    prev = numbered.select(F.col(K).alias("_pk"), F.col("component_id").alias("_pc"),
+                           (F.col("_n") + 1).alias("_pn"), F.col("subscription_plan_name").alias("previous_plan"))
+    cond = (cur[K] == prev["_pk"]) & cur["component_id"].eqNullSafe(prev["_pc"]) & (cur["version_number"] == prev["_pn"])
+    return cur.join(prev, cond).where(~F.col("new_plan").eqNullSafe(F.col("previous_plan"))).select(
+        K, "component_id", "version_number", "previous_plan", "new_plan", "changed_at"
+    )
