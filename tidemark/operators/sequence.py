@@ -168,6 +168,12 @@ def change_sequence(
     cols = df.columns
     rest = [c for c in cols if c not in by and c not in order_by]
     C = tuning.rows_per_task
+    if hot is None:
+        hot = hot_keys(df, by, tuning)
+    if not has_rows(hot):
+        # every group fits one task, copies included: a plain window, one shuffle
+        w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in order_by + rest])
+        return df.select(*cols, F.row_number().over(w).cast("long").alias(name))
 
     # collapse exact copies; cut very large copy counts into chunks
     dist = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -175,8 +181,6 @@ def change_sequence(
         "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / F.lit(C)).cast("long")))
     ).withColumn("_copies", F.least(F.lit(C).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(C)))
     chunked = chunked.drop("_n")
-    if hot is None:
-        hot = hot_keys(df, by, tuning)
     numbered = running_aggregate(
         chunked,
         by,
