@@ -72,11 +72,15 @@ def hot_keys(df: DataFrame, keys: Sequence[str], tuning: Tuning, weight: Column
         )
     )
     # at most max_hot_keys rows, so collecting is bounded
-    return df.sparkSession.createDataFrame(top.collect(), top.schema)
+    rows = top.collect()
+    if not rows:
+        # an empty table the optimizer folds away, so checking it runs no job
+        return top.limit(0)
+    return df.sparkSession.createDataFrame(rows, top.schema)
 
 
 def has_rows(hot: DataFrame) -> bool:
-    """Whether a hot-key table holds any key (a local table: no Spark job is run)."""
+    """Whether a hot-key table holds any key (no Spark job is run when it is empty)."""
     return not hot.isEmpty()
 
 
