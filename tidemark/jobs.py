@@ -187,6 +187,10 @@ def tail_number_history(spark: SparkSession, root: str) -> DataFrame:
     return _act.tail_number_history(Sources(spark, root))
 
 
+def terminal_gaps_in_service(spark: SparkSession, root: str) -> DataFrame:
+    return _act.terminal_gaps_in_service(Sources(spark, root))
+
+
 def linked_instance_clusters(spark: SparkSession, root: str) -> DataFrame:
     return _act.linked_instance_clusters(Sources(spark, root))
 

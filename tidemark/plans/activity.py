@@ -143,6 +143,45 @@ def active_service_periods(src: Sources, tuning: Tuning | None = None) -> DataFr
     ).drop("_piece")
 
 
+def terminal_gaps_in_service(src: Sources, tuning: Tuning | None = None) -> DataFrame:
+    """Per instance, the maximal stretches inside its product coverage with no terminal version in force.
+
+    Periods are taken with bounds in either order and count only with both bounds
+    present and positive length, as half-open ``[start, end)``; rows without an
+    instance are left out. A sweep over each instance's bound events keeps
+    running counts of open product and terminal periods (the skew-safe running
+    aggregate, so a long history does not sit in one task). The span from one
+    event to the next is a gap when a product period is open and no terminal
+    period is. Consecutive gap spans merge: along the events, event position
+    minus the running count of gap spans is constant within a run of gaps. A
+    gap ends at the event that follows its run, joined one-to-one by position.
+    """
+    tuning = tuning or Tuning.of(src.spark)
+
+    def events(table: str, product: int) -> DataFrame:
+        v = src.cols(table, K, FROM, TO).where(F.col(K).isNotNull() & F.col(FROM).isNotNull() & F.col(TO).isNotNull())
+        lo, hi = F.least(F.col(FROM), F.col(TO)), F.greatest(F.col(FROM), F.col(TO))
+        v = v.where(lo < hi)
+        opened = v.select(K, lo.alias("_at"), F.lit(product).alias("_dp"), F.lit(1 - product).alias("_dt"))
+        closed = v.select(K, hi.alias("_at"), F.lit(-product).alias("_dp"), F.lit(product - 1).alias("_dt"))
+        return opened.unionByName(closed)
+
+    ev = events("product_version", 1).unionByName(events("terminal_version", 0))
+    # one row per instance and instant: a hot instance's events combine map-side
+    e = ev.groupBy(K, "_at").agg(F.sum("_dp").alias("_dp"), F.sum("_dt").alias("_dt"), F.lit(1).alias("_one"))
+    run = running_aggregate(
+        e, [K], ["_at"], [("_p", "_dp", "sum", True), ("_t", "_dt", "sum", True), ("_pos", "_one", "sum", True)], tuning=tuning
+    )
+    run = run.withColumn("_gap", ((F.col("_p") > 0) & (F.col("_t") == 0)).cast("int"))
+    run = running_aggregate(run, [K], ["_at"], [("_gaps", "_gap", "sum", True)], tuning=tuning)
+    runs = run.where(F.col("_gap") == 1).groupBy(K, (F.col("_pos") - F.col("_gaps")).alias("_run")).agg(
+        F.min("_at").alias("gap_start"), F.max("_pos").alias("_last")
+    )
+    nxt = run.select(F.col(K).alias("_nk"), F.col("_pos").alias("_np"), F.col("_at").alias("gap_end"))
+    out = runs.join(nxt, (runs[K] == nxt["_nk"]) & (runs["_last"] + 1 == nxt["_np"]))
+    return out.select(K, "gap_start", "gap_end")
+
+
 def _with_group_count(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
     """Add the number of rows of ``df`` sharing ``by`` (``df`` already distinct on by + value)."""
     counts = df.groupBy(*[F.col(b).alias(f"_g_{b}") for b in by]).agg(F.count(F.lit(1)).alias(name))
