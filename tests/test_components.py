@@ -46,3 +46,16 @@ def test_star_edges_link_holders_of_shared_values(spark):
     nodes = holders.select(holders["k"].alias("node")).distinct()
     got = {r.node: (r.component, r.component_size) for r in with_component_size(connected_components(nodes, edges)).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 1)}
+
+
+def test_hot_value_and_giant_component(spark):
+    # one value held by 150 rows (above the split threshold the tests use), chained to a second star
+    rows = [(k, "hot") for k in range(1, 151)] + [(150, "b")] + [(k, "b") for k in range(151, 200)]
+    rows += [(k, f"solo{k}") for k in range(200, 230)] + [(3, "hot")] * 5
+    holders = spark.createDataFrame(rows, "k long, v string")
+    edges = star_edges(holders, "v", "k")
+    nodes = holders.select(holders["k"].alias("node")).distinct()
+    got = {r.node: (r.component, r.component_size) for r in with_component_size(connected_components(nodes, edges)).collect()}
+    exp = {k: (1, 199) for k in range(1, 200)}
+    exp.update({k: (k, 1) for k in range(200, 230)})
+    assert got == exp

@@ -24,11 +24,17 @@ from tidemark.operators.materialize import materialize
 from tidemark.operators.skew import Tuning, hot_keys, salted_join
 
 
-def star_edges(holders: DataFrame, value: str, node: str) -> DataFrame:
-    """Edges (src, dst) linking every holder of a value to the value's smallest holder."""
+def star_edges(holders: DataFrame, value: str, node: str, tuning: Tuning | None = None) -> DataFrame:
+    """Edges (src, dst) linking every holder of a value to the value's smallest holder.
+
+    A value held by very many rows is split across tasks when its holders meet
+    their hub (see ``operators.skew``).
+    """
+    tuning = tuning or Tuning.of(holders.sparkSession)
     h = holders.where(F.col(value).isNotNull() & F.col(node).isNotNull()).select(value, node)
-    hub = h.groupBy(value).agg(F.min(node).alias("_hub"))
-    e = h.join(hub, value).select(F.col(node).alias("src"), F.col("_hub").alias("dst"))
+    hub = h.groupBy(F.col(value).alias("_hub_value")).agg(F.min(node).alias("_hub"))
+    e = salted_join(h, hub, [(value, "_hub_value")], "inner", hot=hot_keys(h, [value], tuning), tuning=tuning)
+    e = e.select(F.col(node).alias("src"), F.col("_hub").alias("dst"))
     return e.where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -55,9 +61,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         step = labels.join(proposed, labels["node"] == proposed["_s"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
         )
-        # pointer jumping: take the label of the label
+        # pointer jumping: take the label of the label. Labels concentrate on a
+        # component's least node, so the labels held by many nodes (counted on the
+        # stored labels of the round before) are split across tasks.
         lab2 = step.select(F.col("node").alias("_j"), F.col("label").alias("_jl"))
-        jumped = step.join(lab2, step["label"] == lab2["_j"], "left").select(
+        jumped = salted_join(step, lab2, [("label", "_j")], "left", hot=hot_keys(labels, ["label"], tuning), tuning=tuning).select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_jl"), F.col("label"))).alias("label")
         )
         jumped = materialize(jumped)
@@ -69,7 +77,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def with_component_size(labels: DataFrame) -> DataFrame:
-    """Add ``component_size``: the number of nodes sharing the component."""
+def with_component_size(labels: DataFrame, tuning: Tuning | None = None) -> DataFrame:
+    """Add ``component_size``: the number of nodes sharing the component (a giant component is split across tasks)."""
+    tuning = tuning or Tuning.of(labels.sparkSession)
     sizes = labels.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, labels["component"] == sizes["_c"]).drop("_c")
+    hot = hot_keys(labels, ["component"], tuning)
+    return salted_join(labels, sizes, [("component", "_c")], "inner", hot=hot, tuning=tuning).drop("_c")
