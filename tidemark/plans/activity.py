@@ -20,7 +20,7 @@ from tidemark.functions.ids import GX
 from tidemark.operators.components import connected_components, star_edges, with_component_size
 from tidemark.operators.joins import enrich
 from tidemark.operators.sequence import change_sequence, running_aggregate
-from tidemark.operators.skew import Tuning, hot_keys
+from tidemark.operators.skew import Tuning, hot_keys, salted_join
 from tidemark.plans.subscriptions import K
 from tidemark.sources.tables import HISTORY_TABLES, Sources
 
@@ -185,8 +185,9 @@ def terminal_gaps_in_service(src: Sources, tuning: Tuning | None = None) -> Data
 def _with_group_count(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
     """Add the number of rows of ``df`` sharing ``by`` (``df`` already distinct on by + value)."""
     counts = df.groupBy(*[F.col(b).alias(f"_g_{b}") for b in by]).agg(F.count(F.lit(1)).alias(name))
-    cond = reduce(lambda a, b: a & b, [df[b] == counts[f"_g_{b}"] for b in by])
-    return df.join(counts, cond).drop(*[f"_g_{b}" for b in by])
+    # a value shared by very many rows is split across tasks
+    hot = hot_keys(df, by, Tuning.of(df.sparkSession))
+    return salted_join(df, counts, [(b, f"_g_{b}") for b in by], "inner", hot=hot).drop(*[f"_g_{b}" for b in by])
 
 
 def identity_reuse(src: Sources) -> DataFrame:

@@ -85,9 +85,11 @@ def lookup_combinations(
             ).drop("_kt", "_st")
             lookup_cols = lookup_cols + ["minimum_subscription_period"]
     combos = combos.where(F.col(KEY).isNotNull())
-    ranked = change_sequence(combos, [KEY], lookup_cols, name="_combo_rank")
+    tuning = Tuning.of(combos.sparkSession)
+    hot = hot_keys(combos, [KEY], tuning)
+    ranked = change_sequence(combos, [KEY], lookup_cols, name="_combo_rank", tuning=tuning, hot=hot)
     sizes = combos.groupBy(F.col(KEY).alias("_kf")).agg(F.count(F.lit(1)).alias("_f"))
-    return ranked.join(sizes, ranked[KEY] == sizes["_kf"], "left").drop("_kf")
+    return salted_join(ranked, sizes, [(KEY, "_kf")], "left", hot=hot, tuning=tuning).drop("_kf")
 
 
 def number_orders(orders: DataFrame, hot: DataFrame | None = None) -> DataFrame:

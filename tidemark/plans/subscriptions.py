@@ -204,9 +204,11 @@ def version_tails(
 # --------------------------------------------------------------------------- reports
 def _combine(heads: DataFrame, tails: DataFrame, tuning: Tuning) -> DataFrame:
     """Heads × tails per instance with ``change_order`` from the two ranks."""
-    heads_ranked = change_sequence(heads.select(K, *HEAD_COLUMNS), [K], HEAD_COLUMNS, name="_head_rank", tuning=tuning)
+    head_rows = heads.select(K, *HEAD_COLUMNS)
+    head_hot = hot_keys(head_rows, [K], tuning)
+    heads_ranked = change_sequence(head_rows, [K], HEAD_COLUMNS, name="_head_rank", tuning=tuning, hot=head_hot)
     head_counts = heads.groupBy(F.col(K).alias("_kh")).agg(F.count(F.lit(1)).alias("_heads"))
-    heads_ranked = heads_ranked.join(head_counts, heads_ranked[K] == head_counts["_kh"], "left").drop("_kh")
+    heads_ranked = salted_join(heads_ranked, head_counts, [(K, "_kh")], "left", hot=head_hot, tuning=tuning).drop("_kh")
 
     tail_rows = tails.select(K, *TAIL_COLUMNS)
     tail_hot = hot_keys(tail_rows, [K], tuning)
@@ -218,7 +220,7 @@ def _combine(heads: DataFrame, tails: DataFrame, tuning: Tuning) -> DataFrame:
     matched = salted_join(t, heads_ranked, [("_kt", K)], "inner", hot=tail_hot.withColumnRenamed(K, "_kt"), tuning=tuning)
     # instances without tails: one NULL-filled row per head
     tail_keys = tails.select(F.col(K).alias("_kt")).distinct()
-    unmatched = heads_ranked.join(tail_keys, heads_ranked[K] == tail_keys["_kt"], "left_anti")
+    unmatched = salted_join(heads_ranked, tail_keys, [(K, "_kt")], "left_anti", hot=head_hot, tuning=tuning)
     tail_types = {f.name: f.dataType for f in tails.schema.fields}
     unmatched = unmatched.withColumns({c: F.lit(None).cast(tail_types[c]) for c in TAIL_COLUMNS})
     # the flag is never NULL: no version carries the label
