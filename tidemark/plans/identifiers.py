@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ids import FALLBACK_ID, PRIMARY_ID, resolve_id, resolve_source, resolved_id_equals
 from tidemark.operators.components import connected_components, star_edges, with_component_size
+from tidemark.operators.skew import Tuning, hot_keys, salted_join
 from tidemark.plans.subscriptions import INSTANCE_COLUMNS, K
 from tidemark.sources.tables import Sources
 
@@ -65,7 +66,9 @@ def shadowed_fallback_ids(src: Sources) -> DataFrame:
         .groupBy("_rid")
         .agg(F.min(K).alias("_mn"), F.max(K).alias("_mx"))
     )
-    j = shadowed.join(holders, shadowed[FALLBACK_ID] == holders["_rid"], "left")
+    # a fallback id shared by very many instances is split across tasks
+    hot = hot_keys(shadowed, [FALLBACK_ID], Tuning.of(src.spark))
+    j = salted_join(shadowed, holders, [(FALLBACK_ID, "_rid")], "left", hot=hot)
     other = F.col("_rid").isNotNull() & ((F.col("_mn") != F.col(K)) | (F.col("_mx") != F.col(K)))
     return j.select(K, FALLBACK_ID, other.alias("reaches_other_instance"))
 
