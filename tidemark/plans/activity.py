@@ -182,6 +182,29 @@ def terminal_gaps_in_service(src: Sources, tuning: Tuning | None = None) -> Data
     return out.select(K, "gap_start", "gap_end")
 
 
+def account_churn_by_month(src: Sources) -> DataFrame:
+    """Per customer account and calendar month: instances activated and instances disconnected.
+
+    Counts distinct instances (repeated instance rows count once; rows without an
+    instance count nowhere); a NULL account is a group of its own. Only months
+    with an activation or a disconnection appear. Each (account, month,
+    instance, event) is made distinct first, then counted with a map-side
+    combined aggregate, so a large account never sends its instances to one task.
+    """
+    inst = src.cols("subscriber_instance", K, "provisioning_account_id", "activation_dttm", "disconnect_dttm").where(
+        F.col(K).isNotNull()
+    )
+    acct = "provisioning_account_id"
+    ev = inst.where(F.col("activation_dttm").isNotNull()).select(
+        acct, F.trunc(F.col("activation_dttm").cast("date"), "month").alias("month"), K, F.lit(1).alias("_a"), F.lit(0).alias("_d")
+    ).unionByName(inst.where(F.col("disconnect_dttm").isNotNull()).select(
+        acct, F.trunc(F.col("disconnect_dttm").cast("date"), "month").alias("month"), K, F.lit(0).alias("_a"), F.lit(1).alias("_d")
+    ))
+    return ev.distinct().groupBy(acct, "month").agg(
+        F.sum("_a").cast("long").alias("activated_instances"), F.sum("_d").cast("long").alias("disconnected_instances")
+    )
+
+
 def _with_group_count(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
     """Add the number of rows of ``df`` sharing ``by`` (``df`` already distinct on by + value)."""
     counts = df.groupBy(*[F.col(b).alias(f"_g_{b}") for b in by]).agg(F.count(F.lit(1)).alias(name))
