@@ -120,15 +120,19 @@ def salted_join(
     condition=None,
     hot: DataFrame | None = None,
     tuning: Tuning | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """``left JOIN right ON equal keys [AND condition]``, with the left side's hot keys split.
 
-    ``how`` is ``inner`` or ``left``. ``condition`` is an optional callable
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (every right row
+    of a hot key is copied to each of its pieces, so each left row still meets
+    all its matches). ``condition`` is an optional callable
     ``(left_df, right_df) -> Column`` for a residual predicate (an overlap test,
     say). ``hot`` is the hot-key table of the left keys (see ``hot_keys``); it is
     computed from ``left`` when omitted, and may cover only the leading join
     keys (a hot instance is split whatever its component). Keys compare with ``=``, so NULL keys
-    never match. Output holds all columns of both sides.
+    never match, unless ``null_safe`` (then NULL equals NULL). Output holds all
+    columns of both sides (the left side's only, for semi and anti joins).
     """
     spark = left.sparkSession
     tuning = tuning or Tuning.of(spark)
@@ -136,10 +140,13 @@ def salted_join(
     rkeys = [rk for _, rk in on]
     if hot is None:
         hot = hot_keys(left, lkeys, tuning)
+    def eq(a, b):
+        return a.eqNullSafe(b) if null_safe else a == b
+
     if not has_rows(hot):
         plain = None
         for lk, rk in on:
-            c = left[lk] == right[rk]
+            c = eq(left[lk], right[rk])
             plain = c if plain is None else plain & c
         if condition is not None:
             plain = plain & condition(left, right)
@@ -160,7 +167,7 @@ def salted_join(
     ).drop("_salts")
     cond = None
     for lk, rk in on:
-        c = lt[lk] == rt[rk]
+        c = eq(lt[lk], rt[rk])
         cond = c if cond is None else cond & c
     cond = cond & (lt["_salt"] == rt["_rsalt"])
     if condition is not None:

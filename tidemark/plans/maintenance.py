@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.materialize import materialize
+from tidemark.operators.skew import Tuning, hot_keys, salted_join
 from tidemark.plans import orders as _orders
 from tidemark.plans import subscriptions as _subs
 from tidemark.sources.sinks import VersionedTable
@@ -150,7 +151,8 @@ def _merge(table: VersionedTable, key: str, changed: DataFrame, recomputed: Data
     if changed.limit(1).count() == 0:
         return None
     current = table.read()
-    keep = current.join(changed, current[key].eqNullSafe(changed["_ck"]), "left_anti")
+    hot = hot_keys(current.select(key), [key], Tuning.of(current.sparkSession))
+    keep = salted_join(current, changed, [(key, "_ck")], "left_anti", hot=hot, null_safe=True)
     merged = keep.unionByName(recomputed.select(*current.columns))
     return table.replace(merged, **info)
 
@@ -173,7 +175,8 @@ def orders_report_incremental(previous: Sources, current: Sources, table_path_:
         parts.append(changed_keys(previous.cols(t, *cols), current.cols(t, *cols), OK))
     changed = materialize(reduce(DataFrame.unionByName, parts).distinct())
     orders = current.cols("service_orders", *_orders.ORDER_COLUMNS)
-    affected = orders.join(changed, orders[OK].eqNullSafe(changed["_ck"]), "left_semi")
+    hot = hot_keys(orders.select(OK), [OK], Tuning.of(spark))
+    affected = salted_join(orders, changed, [(OK, "_ck")], "left_semi", hot=hot, null_safe=True)
     keys = changed.select(F.col("_ck").alias("_only_k"))
     rebuilt = _orders.orders_with_lookups(current, affected, keys=keys).select(
         OK, "sigma_order_number", "order_type", F.col("order_subtype").alias("modify_order_type"), "order_date",
@@ -193,7 +196,8 @@ def affected_instances(previous: Sources, current: Sources) -> DataFrame:
     acct = changed_keys(previous["subscriber_account"], current["subscriber_account"], "provisioning_account_id")
     for state in (previous, current):
         inst = state.cols("subscriber_instance", K, "provisioning_account_id")
-        parts.append(inst.join(acct, inst["provisioning_account_id"] == acct["_ck"], "left_semi").select(F.col(K).alias("_ck")))
+        hot = hot_keys(inst, ["provisioning_account_id"], Tuning.of(state.spark))
+        parts.append(salted_join(inst, acct, [("provisioning_account_id", "_ck")], "left_semi", hot=hot).select(F.col(K).alias("_ck")))
     master = changed_keys(previous["site_master"], current["site_master"], "cmd_site_id")
     for state in (previous, current):
         site = state.cols("subscriber_site", K, "site_id")
