@@ -187,6 +187,10 @@ def tail_number_history(spark: SparkSession, root: str) -> DataFrame:
     return _act.tail_number_history(Sources(spark, root))
 
 
+def plan_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _act.plan_mix_by_month(Sources(spark, root))
+
+
 def account_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
     return _act.account_churn_by_month(Sources(spark, root))
 

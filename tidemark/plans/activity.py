@@ -117,6 +117,24 @@ def monthly_active_instances(src: Sources) -> DataFrame:
     )
 
 
+def plan_mix_by_month(src: Sources) -> DataFrame:
+    """Per subscription plan and month, the instances with a product version of that plan in force.
+
+    Same months and inclusive rule as ``monthly_active_instances``. Rows without a
+    plan or an instance count nowhere; only (plan, month) pairs with at least one
+    instance appear. Masks are OR-ed per (plan, instance), then each set bit is a
+    month row counted with a map-side-combined aggregate, so a plan held by most
+    instances costs a few rows per task.
+    """
+    plan = "subscription_plan_name"
+    p = src.cols("product_version", plan, K, FROM, TO)
+    per = _masks(p, [plan, K], "_a", where=F.col(plan).isNotNull() & F.col(K).isNotNull())
+    words = ", ".join(f"_a{w}" for w in range(WORDS))
+    months = F.expr(f"filter(sequence(0, {MONTHS - 1}), m -> (shiftright(array({words})[m div 64], m % 64) & 1L) = 1L)")
+    counts = per.select(plan, F.explode(months).alias("idx")).groupBy(plan, "idx").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(plan, _month_date(F.col("idx")).alias("month"), F.col("n").cast("long").alias("active_instances"))
+
+
 def approx_monthly_active_identities(src: Sources) -> DataFrame:
     """Distinct network identities in force per month (exact, via month masks per identity)."""
     ident = src.cols("identity_version", "network_identity", FROM, TO).where(F.col("network_identity").isNotNull())
