@@ -51,3 +51,16 @@ def test_interval_join_keeps_unmatched_left_rows(spark):
     assert sorted((r.k, r.af is None, r.name or "") for r in strict) == [(1, False, "inside"), (1, True, ""), (2, False, "")]
     assert sorted((r.k, r.af is None, r.name or "") for r in incl) == [
         (1, False, "inside"), (1, False, "touch"), (1, True, ""), (2, False, "")]
+
+
+def test_salted_semi_and_anti_joins_equal_plain(spark):
+    l, r = _data(spark)
+    # a NULL key among the hot keys, so the NULL-safe form is exercised on the split path
+    l = l.unionByName(spark.createDataFrame([(None, 0, 0)] * 60, "k string, v int, t int"))
+    keys = r.select(F.col("k").alias("rk")).distinct()
+    for null_safe in (False, True):
+        for how in ("left_semi", "left_anti"):
+            got = salted_join(l, keys, [("k", "rk")], how, null_safe=null_safe)
+            cond = l["k"].eqNullSafe(keys["rk"]) if null_safe else l["k"] == keys["rk"]
+            exp = l.join(keys, cond, how)
+            assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, exp.collect())), (how, null_safe)
