@@ -61,22 +61,28 @@ def hot_keys(df: DataFrame, keys: Sequence[str], tuning: Tuning, weight: Column
     """
     w = F.lit(1) if weight is None else weight
     counts = df.select(*keys, w.cast("long").alias("_w")).groupBy(*keys).agg(F.sum("_w").alias("_hot_rows"))
+    return hot_from_counts(counts, keys, "_hot_rows", tuning)
+
+
+def hot_from_counts(counts: DataFrame, keys: Sequence[str], rows: str, tuning: Tuning) -> DataFrame:
+    """``hot_keys`` from a table that already holds (an upper bound of) the rows per key in column ``rows``."""
     limit = tuning.rows_per_task
     top = (
-        counts.where(F.col("_hot_rows") > F.lit(limit))
-        .orderBy(F.col("_hot_rows").desc())
+        counts.where(F.col(rows) > F.lit(limit))
+        .orderBy(F.col(rows).desc())
         .limit(tuning.max_hot_keys)
-        .withColumn(
-            "_salts",
-            F.least(F.lit(tuning.max_salts), F.ceil(F.col("_hot_rows") / F.lit(limit))).cast("int"),
+        .select(
+            *keys,
+            F.col(rows).cast("long").alias("_hot_rows"),
+            F.least(F.lit(tuning.max_salts), F.ceil(F.col(rows) / F.lit(limit))).cast("int").alias("_salts"),
         )
     )
     # at most max_hot_keys rows, so collecting is bounded
-    rows = top.collect()
-    if not rows:
+    found = top.collect()
+    if not found:
         # an empty table the optimizer folds away, so checking it runs no job
         return top.limit(0)
-    return df.sparkSession.createDataFrame(rows, top.schema)
+    return counts.sparkSession.createDataFrame(found, top.schema)
 
 
 def has_rows(hot: DataFrame) -> bool:

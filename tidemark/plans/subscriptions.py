@@ -29,8 +29,11 @@ instances with very long histories. The numbering splits hot instances (see
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.ids import all_true, gx_flag, resolve_id, resolved_id_equals
 from tidemark.operators.joins import enrich, interval_join
@@ -166,8 +169,42 @@ def _only(df: DataFrame, ids: DataFrame | None) -> DataFrame:
     return df.join(ids, df[K] == ids["_only_k"], "left_semi")
 
 
+def tail_growth_hot_keys(src: Sources, tuning: Tuning, ids: DataFrame | None = None) -> list[DataFrame]:
+    """Hot instances of each stage of the version joins, from per-instance row counts.
+
+    After joining identity, device and terminal versions in turn, an instance holds
+    at most ``p·max(i,1)``, ``p·max(i,1)·max(d,1)`` and ``p·max(i,1)·max(d,1)·max(t,1)``
+    rows (``p, i, d, t`` its rows in each version table). The bounds come from
+    four map-side-combined counts joined on the instance (one row per instance on
+    every side), so an instance whose rows multiply past ``rows_per_task`` is
+    split at the stage where it grows, not only where it starts large.
+    """
+    def count(table: str, name: str) -> DataFrame:
+        return _only(src.cols(table, K), ids).groupBy(F.col(K).alias(f"{name}k")).agg(F.count(F.lit(1)).alias(name))
+
+    c = count("product_version", "_p")
+    for table, name in (("identity_version", "_i"), ("device_version", "_d"), ("terminal_version", "_t")):
+        other = count(table, name)
+        c = c.join(other, c["_pk"] == other[f"{name}k"], "left").drop(f"{name}k")
+    c = c.select(F.col("_pk").alias(K), *[F.greatest(F.coalesce(F.col(n), F.lit(0)), F.lit(1)).cast("double").alias(n)
+                                          for n in ("_p", "_i", "_d", "_t")])
+    c = c.select(K, (F.col("_p") * F.col("_i")).alias("_s1"), (F.col("_p") * F.col("_i") * F.col("_d")).alias("_s2"),
+                 (F.col("_p") * F.col("_i") * F.col("_d") * F.col("_t")).alias("_s3"))
+    # the max_hot_keys instances with the largest final bound: one bounded collect for all stages
+    limit = tuning.rows_per_task
+    top = c.where(F.col("_s3") > F.lit(limit)).orderBy(F.col("_s3").desc()).limit(tuning.max_hot_keys).collect()
+    schema = T.StructType([c.schema[K], T.StructField("_hot_rows", T.LongType()), T.StructField("_salts", T.IntegerType())])
+    empty = c.limit(0).select(K, F.lit(0).cast("long").alias("_hot_rows"), F.lit(0).alias("_salts"))
+    out = []
+    for stage in ("_s1", "_s2", "_s3"):
+        rows = [(r[K], int(r[stage]), min(tuning.max_salts, math.ceil(r[stage] / limit))) for r in top if r[stage] > limit]
+        out.append(src.spark.createDataFrame(rows, schema) if rows else empty)
+    return out
+
+
 def version_tails(
-    src: Sources, how: str, inclusive: bool, by_component: bool, tuning: Tuning | None = None, ids: DataFrame | None = None
+    src: Sources, how: str, inclusive: bool, by_component: bool, tuning: Tuning | None = None, ids: DataFrame | None = None,
+    growth: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Product versions with the identity, device and terminal versions overlapping each.
 
@@ -175,13 +212,13 @@ def version_tails(
     matches (NULL-filled); ``"inner"`` drops it. ``by_component`` also matches
     identity and device on the product's ``component_id``. ``ids`` (column
     ``_only_k``) restricts every version table to those instances before joining.
+    ``growth`` is ``tail_growth_hot_keys`` output, computed when omitted.
     """
     tuning = tuning or Tuning.of(src.spark)
     p = _only(products(src), ids)
     keys = [K, "component_id"] if by_component else [K]
-    # hot instances are split whatever the component (the hot table covers the leading key)
-    hot_k = hot_keys(src.cols("product_version", K), [K], tuning)
-    hot_kc = hot_k
+    # hot instances are split whatever the component (the hot tables cover the leading key)
+    hot1, hot2, hot3 = growth or tail_growth_hot_keys(src, tuning, ids)
     identity = _only(src.cols("identity_version", K, "component_id", "network_identity", "msisdn_usage",
                               "related_from_dttm", "related_to_dttm", "is_current_record"), ids)
     device = _only(src.cols("device_version", K, "component_id", "nsd_type", "related_from_dttm", "related_to_dttm",
@@ -190,14 +227,14 @@ def version_tails(
                               "related_from_dttm", "related_to_dttm", "is_current_record"), ids)
     t = interval_join(p, identity, keys, ANCHOR,
                       {"network_identity": "network_identity", "msisdn_usage": "msisdn_usage", "identity_is_current": "is_current_record"},
-                      how=how, inclusive=inclusive, hot=hot_kc, tuning=tuning)
+                      how=how, inclusive=inclusive, hot=hot1, tuning=tuning)
     t = interval_join(t, device, keys, ANCHOR, {"nsd_type": "nsd_type", "device_is_current": "is_current_record"},
-                      how=how, inclusive=inclusive, hot=hot_kc, tuning=tuning)
+                      how=how, inclusive=inclusive, hot=hot2, tuning=tuning)
     t = interval_join(t, terminal, [K], ANCHOR,
                       {"terminal_provisioning_key": "terminal_provisioning_key", "gx_terminal_did": "gx_terminal_did",
                        "terminal_network": "terminal_network", "actual_activation_date_time": "related_from_dttm",
                        "is_latest": "is_current_record", "terminal_to": "related_to_dttm"},
-                      how=how, inclusive=inclusive, hot=hot_k, tuning=tuning)
+                      how=how, inclusive=inclusive, hot=hot3, tuning=tuning)
     return t.withColumn("gx_flag", gx_flag(F.col("component_name"), F.col("msisdn_usage"), F.col("terminal_network")))
 
 
@@ -259,12 +296,13 @@ def legacy_rows(src: Sources, instances: DataFrame, tuning: Tuning | None = None
     inst = instances.withColumn("product_offering_instance_id", resolve_id())
     heads = instance_heads(src, inst, how="inner", tuning=tuning)
     ids = heads.select(F.col(K).alias("_only_k")).distinct()
-    tails = version_tails(src, how="inner", inclusive=False, by_component=False, tuning=tuning, ids=ids)
+    growth = tail_growth_hot_keys(src, tuning, ids)
+    tails = version_tails(src, how="inner", inclusive=False, by_component=False, tuning=tuning, ids=ids, growth=growth)
     tails = tails.where("gx_flag").withColumn(
         "is_current_record__c",
         all_true(F.col("product_is_current"), F.col("identity_is_current"), F.col("device_is_current"), F.col("is_latest")),
     )
-    tail_hot = hot_keys(src.cols("product_version", K), [K], tuning)
+    tail_hot = growth[2]
     t = tails.withColumnRenamed(K, "_kt")
     rows = salted_join(t, heads, [("_kt", K)], "inner", hot=tail_hot.withColumnRenamed(K, "_kt"), tuning=tuning)
     return rows.select(
