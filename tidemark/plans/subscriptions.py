@@ -30,6 +30,7 @@ instances with very long histories. The numbering splits hot instances (see
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,19 +176,18 @@ def tail_growth_hot_keys(src: Sources, tuning: Tuning, ids: DataFrame | None = N
     After joining identity, device and terminal versions in turn, an instance holds
     at most ``p·max(i,1)``, ``p·max(i,1)·max(d,1)`` and ``p·max(i,1)·max(d,1)·max(t,1)``
     rows (``p, i, d, t`` its rows in each version table). The bounds come from
-    four map-side-combined counts joined on the instance (one row per instance on
-    every side), so an instance whose rows multiply past ``rows_per_task`` is
-    split at the stage where it grows, not only where it starts large.
+    one map-side-combined count over the instance keys of the four tables, so an
+    instance whose rows multiply past ``rows_per_task`` is split at the stage
+    where it grows, not only where it starts large.
     """
-    def count(table: str, name: str) -> DataFrame:
-        return _only(src.cols(table, K), ids).groupBy(F.col(K).alias(f"{name}k")).agg(F.count(F.lit(1)).alias(name))
-
-    c = count("product_version", "_p")
-    for table, name in (("identity_version", "_i"), ("device_version", "_d"), ("terminal_version", "_t")):
-        other = count(table, name)
-        c = c.join(other, c["_pk"] == other[f"{name}k"], "left").drop(f"{name}k")
-    c = c.select(F.col("_pk").alias(K), *[F.greatest(F.coalesce(F.col(n), F.lit(0)), F.lit(1)).cast("double").alias(n)
-                                          for n in ("_p", "_i", "_d", "_t")])
+    tables = ("product_version", "identity_version", "device_version", "terminal_version")
+    names = ("_p", "_i", "_d", "_t")
+    tagged = [_only(src.cols(t, K), ids).select(K, F.lit(i).alias("_tbl")) for i, t in enumerate(tables)]
+    # one shuffle: the four per-instance counts in one map-side-combined aggregate
+    c = reduce(DataFrame.unionByName, tagged).groupBy(K).agg(
+        *[F.sum(F.when(F.col("_tbl") == i, 1).otherwise(0)).alias(n) for i, n in enumerate(names)]
+    )
+    c = c.where(F.col("_p") > 0).select(K, *[F.greatest(F.col(n), F.lit(1)).cast("double").alias(n) for n in names])
     c = c.select(K, (F.col("_p") * F.col("_i")).alias("_s1"), (F.col("_p") * F.col("_i") * F.col("_d")).alias("_s2"),
                  (F.col("_p") * F.col("_i") * F.col("_d") * F.col("_t")).alias("_s3"))
     # the max_hot_keys instances with the largest final bound: one bounded collect for all stages
@@ -197,7 +197,9 @@ def tail_growth_hot_keys(src: Sources, tuning: Tuning, ids: DataFrame | None = N
     empty = c.limit(0).select(K, F.lit(0).cast("long").alias("_hot_rows"), F.lit(0).alias("_salts"))
     out = []
     for stage in ("_s1", "_s2", "_s3"):
-        rows = [(r[K], int(r[stage]), min(tuning.max_salts, math.ceil(r[stage] / limit))) for r in top if r[stage] > limit]
+        # bounds are products of counts; keep them within a bigint
+        rows = [(r[K], int(min(r[stage], 2.0 ** 62)), min(tuning.max_salts, math.ceil(r[stage] / limit)))
+                for r in top if r[stage] > limit]
         out.append(src.spark.createDataFrame(rows, schema) if rows else empty)
     return out
 
