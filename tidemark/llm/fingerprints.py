@@ -135,7 +135,7 @@ def with_following(docs: DataFrame, pieces: int) -> DataFrame:
 
     piece = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.lit(len(splits)).alias("high")), halve, lambda b: b["low"])
     heads = {r._piece: r.head for r in ids.select("_order", piece.alias("_piece")).groupBy("_piece").agg(F.max("_order").alias("head")).collect()}
-    order = sorted(heads)
+    order = sorted(heads) or [0]
     before = dict(zip(order, [order[-1], *order[:-1]], strict=True))
     size = range(len(splits) + 1)
     head, lender = F.lit([heads.get(k, 0) for k in size]), F.lit([before.get(k, 0) for k in size])

@@ -18,13 +18,12 @@ one. NULL ids take part; a component's id is the smallest id in it.
 
 from __future__ import annotations
 
-import hashlib
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import group_hashes
@@ -173,20 +172,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         def work(texts):
             sets = [s.shingles(t) for t in texts]
             first = [x[: len(x) - needed_share(len(x), percent) + 1].astype(np.int64) if len(x) else None for x in sets]
-            names = [hashlib.blake2b(x.tobytes(), digest_size=16).hexdigest() if len(x) else None for x in sets]
-            return [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.string()), pa.array(first, pa.list_(pa.int64()))]
+            names = [xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63) if len(x) else None for x in sets]
+            return [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64()), pa.array(first, pa.list_(pa.int64()))]
 
         return work
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id string, first array<bigint>", ("doc_id", "text_key")))
-    classes = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "text_key")).alias("copy"), F.first("first").alias("first"))
-    groups = _groups(classes)
-    components = _components(_sets(keyed, classes, groups, size, frequent), percent, docs.sparkSession)
+    members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id bigint, first array<bigint>", ("doc_id", "text_key")))
+    classes = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "text_key")).alias("copy"))
+    groups = _groups(members, percent)
+    components = _components(_sets(keyed, classes, groups, size, frequent), percent)
     # The smallest id of each component, for the classes that are linked with others.
     ids = classes.select("class_id", "id")
-    named = components.join(ids, "class_id")
-    smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    smallest = components.join(ids, "class_id").groupBy("component").agg(F.min("id").alias("component_id"))
     found = components.join(smallest, "component").select("class_id", "component_id")
     by_class = ids.join(found, "class_id", "left").select("class_id", F.coalesce("component_id", "id").alias("component_id"))
     return members.drop("first").join(by_class, "class_id", "left").select(
@@ -199,13 +197,22 @@ def needed_share(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def _groups(classes: DataFrame) -> DataFrame:
-    """Classes that share one of their first n-grams, directly or through others: ``class_id`` and ``group``."""
-    rows = classes.select("class_id", F.explode("first").alias("shingle"))
-    hubs = rows.groupBy("shingle").agg(F.min("class_id").alias("dst"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = materialize(rows.join(hubs, "shingle").select(F.col("class_id").alias("src"), "dst").where("src <> dst").distinct())
-    nodes = edges.select(F.col("src").alias("node"))
-    return connected_components(nodes, edges).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
+def _groups(members: DataFrame, percent: int) -> DataFrame:
+    """Classes that share one of their first n-grams, directly or through others: ``class_id`` and ``group``.
+
+    Among the classes with an n-gram, sets too different in size cannot be alike. In order of size, each
+    is linked with the one before if those two could be; this joins all that could be, with one link
+    each. An n-gram that is frequent links its classes with the smallest instead, which is combined
+    before any rows move.
+    """
+    rows = members.select("class_id", F.col("n_shingles").cast("int").alias("n"), F.explode("first").alias("shingle"))
+    in_order = Window.partitionBy("shingle").orderBy("n", "class_id")
+    chained = rows.where("shingle >= 0").select("class_id", "n", F.lag("class_id").over(in_order).alias("dst"), F.lag("n").over(in_order).alias("before"))
+    chained = chained.where((F.col("class_id") != F.col("dst")) & (100 * F.col("before") >= percent * F.col("n")))
+    often = rows.where("shingle < 0").select("class_id", "shingle").distinct()
+    starred = often.join(often.groupBy("shingle").agg(F.min("class_id").alias("dst")), "shingle").where("class_id <> dst")
+    edges = materialize(chained.select(F.col("class_id").alias("src"), "dst").unionByName(starred.select(F.col("class_id").alias("src"), "dst")).distinct())
+    return connected_components(edges.select(F.col("src").alias("node")), edges).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
 
 
 def _sets(keyed: DataFrame, classes: DataFrame, groups: DataFrame, size: int, frequent) -> DataFrame:
@@ -220,7 +227,7 @@ def _sets(keyed: DataFrame, classes: DataFrame, groups: DataFrame, size: int, fr
     return materialize(map_texts(chosen, start, "shingles array<bigint>", ("group", "class_id")))
 
 
-def _components(sets: DataFrame, percent: int, spark) -> DataFrame:
+def _components(sets: DataFrame, percent: int) -> DataFrame:
     """``class_id`` and ``component`` of the classes in groups."""
     large = sets.groupBy("group").count().where(F.col("count") > BLOCK).select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     sized = sets.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
@@ -234,9 +241,9 @@ def _components(sets: DataFrame, percent: int, spark) -> DataFrame:
             members = list(members)
             names = [m[3] for m in members]
             roots = linked([m[4].values.to_numpy().astype(np.uint64) for m in members], percent)
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([names[k] for k in roots])], names=["src", "dst"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([names[k] for k in roots], pa.int64())], names=["src", "dst"])
 
-    found = dealt.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(run, "src string, dst string")
+    found = dealt.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(run, "src bigint, dst bigint")
     if large.isEmpty():
         return found.select(F.col("src").alias("class_id"), F.col("dst").alias("component"))
     # Blocks of one group find the same components in parts; links between them join these up.
