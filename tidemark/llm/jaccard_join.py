@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import group_hashes
+from tidemark.llm.stars import components
 from tidemark.llm.texts import map_texts
-from tidemark.operators.components import connected_components
 from tidemark.operators.materialize import materialize
 
 BLOCK = 2000
@@ -181,11 +181,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id bigint, first array<bigint>", ("doc_id", "text_key")))
     classes = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "text_key")).alias("copy"))
     groups = _groups(members, percent)
-    components = _components(_sets(keyed, classes, groups, size, frequent), percent)
+    linked_classes = _components(_sets(keyed, classes, groups, size, frequent), percent)
     # The smallest id of each component, for the classes that are linked with others.
     ids = classes.select("class_id", "id")
-    smallest = components.join(ids, "class_id").groupBy("component").agg(F.min("id").alias("component_id"))
-    found = components.join(smallest, "component").select("class_id", "component_id")
+    smallest = linked_classes.join(ids, "class_id").groupBy("component").agg(F.min("id").alias("component_id"))
+    found = linked_classes.join(smallest, "component").select("class_id", "component_id")
     by_class = ids.join(found, "class_id", "left").select("class_id", F.coalesce("component_id", "id").alias("component_id"))
     return members.drop("first").join(by_class, "class_id", "left").select(
         "doc_id", "text_key", "n_shingles", "class_id", F.when(F.col("class_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
@@ -211,8 +211,8 @@ def _groups(members: DataFrame, percent: int) -> DataFrame:
     chained = chained.where((F.col("class_id") != F.col("dst")) & (100 * F.col("before") >= percent * F.col("n")))
     often = rows.where("shingle < 0").select("class_id", "shingle").distinct()
     starred = often.join(often.groupBy("shingle").agg(F.min("class_id").alias("dst")), "shingle").where("class_id <> dst")
-    edges = materialize(chained.select(F.col("class_id").alias("src"), "dst").unionByName(starred.select(F.col("class_id").alias("src"), "dst")).distinct())
-    return connected_components(edges.select(F.col("src").alias("node")), edges).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
+    edges = chained.select(F.col("class_id").alias("src"), "dst").unionByName(starred.select(F.col("class_id").alias("src"), "dst"))
+    return components(edges).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
 
 
 def _sets(keyed: DataFrame, classes: DataFrame, groups: DataFrame, size: int, frequent) -> DataFrame:
@@ -247,5 +247,4 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     if large.isEmpty():
         return found.select(F.col("src").alias("class_id"), F.col("dst").alias("component"))
     # Blocks of one group find the same components in parts; links between them join these up.
-    found = materialize(found)
-    return connected_components(found.select(F.col("src").alias("node")), found).select(F.col("node").alias("class_id"), "component")
+    return components(found).select(F.col("node").alias("class_id"), "component")
