@@ -61,6 +61,16 @@ class Shingler:
         return found
 
 
+class Shingling:
+    """Makes a task's shingler, with the frequent n-grams as they were sent to it."""
+
+    def __init__(self, size: int, frequent):
+        self.size, self.frequent = size, frequent
+
+    def __call__(self) -> Shingler:
+        return Shingler(self.size, self.frequent.value)
+
+
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """The n-grams that many documents have. They only set the order, which any choice leaves right."""
 
@@ -164,10 +174,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     of the union. Returns ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``,
     ``class_id`` (equal sets have the same one) and ``component_id``.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
+    shingler = Shingling(size, docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size)))
 
     def start():
-        s = Shingler(size, frequent.value)
+        s = shingler()
 
         def work(texts):
             sets = [s.shingles(t) for t in texts]
@@ -181,7 +191,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id bigint, first array<bigint>", ("doc_id", "text_key")))
     classes = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "text_key")).alias("copy"))
     groups = _groups(members, percent)
-    linked_classes = _components(_sets(keyed, classes, groups, size, frequent), percent)
+    linked_classes = _components(keyed, classes, groups, shingler, percent)
     # The smallest id of each component, for the classes that are linked with others.
     ids = classes.select("class_id", "id")
     smallest = linked_classes.join(ids, "class_id").groupBy("component").agg(F.min("id").alias("component_id"))
@@ -215,36 +225,28 @@ def _groups(members: DataFrame, percent: int) -> DataFrame:
     return components(edges).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
 
 
-def _sets(keyed: DataFrame, classes: DataFrame, groups: DataFrame, size: int, frequent) -> DataFrame:
-    """The whole sets of classes in groups, from one copy each: ``group``, ``class_id`` and ``shingles``."""
-
-    def start():
-        s = Shingler(size, frequent.value)
-        return lambda texts: [pa.array([s.shingles(t).astype(np.int64) for t in texts], pa.list_(pa.int64()))]
-
-    copies = groups.join(classes.select("class_id", "copy"), "class_id").select("group", "class_id", F.col("copy.doc_id").alias("_id"), F.col("copy.text_key").alias("_key"))
-    chosen = keyed.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).dropDuplicates(["class_id"])
-    return materialize(map_texts(chosen, start, "shingles array<bigint>", ("group", "class_id")))
-
-
-def _components(sets: DataFrame, percent: int) -> DataFrame:
-    """``class_id`` and ``component`` of the classes in groups."""
-    large = sets.groupBy("group").count().where(F.col("count") > BLOCK).select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    sized = sets.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+def _components(keyed: DataFrame, classes: DataFrame, groups: DataFrame, shingler, percent: int) -> DataFrame:
+    """``class_id`` and ``component`` of the classes in groups, from one copy of each."""
+    large = groups.groupBy("group").count().where(F.col("count") > BLOCK).select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    copies = groups.join(classes.select("class_id", "copy"), "class_id").join(large, "group", "left")
+    copies = copies.select("group", "class_id", F.coalesce("blocks", F.lit(1)).alias("blocks"), F.col("copy.doc_id").alias("_id"), F.col("copy.text_key").alias("_key"))
+    chosen = keyed.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
     block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, block).alias("low"), F.greatest(k, block).alias("high")))
-    dealt = sized.select("group", F.inline(others), "class_id", "shingles")
+    # Texts move rather than sets: they compress to less than half the size.
+    dealt = chosen.select("group", F.inline(others), "class_id", F.col("text").cast("binary").alias("text"))
 
     def run(batches):
-        rows = (r for b in batches for r in zip(*(b.column(k).to_pylist() for k in range(4)), b.column(4), strict=True))
+        s = shingler()
+        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for _, members in groupby(rows, key=lambda r: r[:3]):
-            members = list(members)
-            names = [m[3] for m in members]
-            roots = linked([m[4].values.to_numpy().astype(np.uint64) for m in members], percent)
+            sets = {m[3]: s.shingles(m[4]) for m in members}
+            names = list(sets)
+            roots = linked(list(sets.values()), percent)
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([names[k] for k in roots], pa.int64())], names=["src", "dst"])
 
     found = dealt.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(run, "src bigint, dst bigint")
     if large.isEmpty():
-        return found.select(F.col("src").alias("class_id"), F.col("dst").alias("component"))
+        return materialize(found.select(F.col("src").alias("class_id"), F.col("dst").alias("component")))
     # Blocks of one group find the same components in parts; links between them join these up.
     return components(found).select(F.col("node").alias("class_id"), "component")
