@@ -31,7 +31,7 @@ from tidemark.llm.stars import components
 from tidemark.llm.texts import map_texts
 from tidemark.operators.materialize import materialize
 
-BLOCK = 2000
+BLOCK = 1000
 STRETCH = 64
 # A shingle is frequent if this share of all documents has it. That bounds their number by the mean set size over the share.
 FREQUENT = 0.002
@@ -87,84 +87,96 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(counted.where(F.col("n") >= least).select("shingle").toArrow()["shingle"].to_numpy().astype(np.uint64))
 
 
-def needed(a: int, b: int, percent: int) -> int:
-    """The smallest overlap at which sets of these sizes are alike enough."""
-    return -(-percent * (a + b) // (100 + percent))
-
-
 class PrefixTree:
-    """Sets of ordered numbers, sharing the stretches with which they begin."""
+    """Sets of ordered numbers, sharing the stretches with which they begin.
+
+    Nodes are numbered level by level, the children of a node side by side, and their attributes are arrays: a
+    walk takes all branches of a level at once.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        keys = [s.astype(">u8").tobytes() for s in sets]
+        values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sets = np.split(numbers, np.cumsum([len(s) for s in sets])[:-1])
+        self.member = np.zeros(len(values) + 1, bool)
+        keys = [s.astype(">u4").tobytes() for s in self.sets]
         order = sorted(range(len(sets)), key=keys.__getitem__)
-        self.root: list = []
-        todo = [(0, len(order), 0, self.root)]
-        while todo:
-            low, high, depth, siblings = todo.pop()
-            first, last = sets[order[low]], sets[order[high - 1]]
-            # What the first and last set share from here on, all between them share as well.
-            n = min(len(first), len(last), depth + STRETCH)
-            differs = np.flatnonzero(first[depth:n] != last[depth:n])
-            end = depth + int(differs[0]) if len(differs) else n
-            if end == depth and low + 1 < high:
-                # They part here: one branch for each next number. A set that ends here is the first.
-                if len(first) == depth:
-                    siblings.append((first[:0], depth, depth, depth, order[low], []))
+        # Per node: its sets (from, to in order), its stretch within the first of them (from, to), children (from, to).
+        spans, stretches, children = [(0, len(order), 0)], [(0, 0)], []
+        sizes, k = np.array([len(self.sets[x]) for x in order]), 0
+        while k < len(spans):
+            low, high, depth = spans[k]
+            first = len(spans)
+            while low < high:
+                own = self.sets[order[low]]
+                if len(own) == depth:  # it ends at the parent, and being the shortest it is the first
+                    if spans[k][1] - spans[k][0] > 1:
+                        self._child(spans, stretches, low, low + 1, depth, depth)
                     low += 1
-                while low < high:
-                    here, k = sets[order[low]][depth], low + 1
-                    while k < high and sets[order[k]][depth] == here:
-                        k += 1
-                    todo.append((low, k, depth, siblings))
-                    low = k
-                continue
-            sizes = [len(sets[order[k]]) for k in range(low, high)]
-            alone = order[low] if low + 1 == high else -1
-            children: list = []
-            siblings.append((first[depth:end], end, min(sizes), max(sizes), alone, children))
-            if alone < 0 or end < len(first):
-                todo.append((low, high, end, children))
-
-    def alike(self, x: int, percent: int, root_of) -> list[int]:
-        """Sets that are alike enough to set ``x`` and not yet known to be linked with it."""
+                    continue
+                end = low + 1
+                while end < high and self.sets[order[end]][depth] == own[depth]:
+                    end += 1
+                last = self.sets[order[end - 1]]
+                n = min(len(own), len(last), depth + STRETCH)
+                differs = np.flatnonzero(own[depth:n] != last[depth:n])
+                self._child(spans, stretches, low, end, depth, depth + int(differs[0]) if len(differs) else n)
+                low = end
+            children.append((first, len(spans)))
+            k += 1
+        self.children, low, high = np.array(children), *np.array([s[:2] for s in spans]).T
+        self.depth = np.array([s[2] for s in spans])
+        self.smallest, self.largest = (np.array([f(sizes[a:b]) for a, b in zip(low, high, strict=True)]) for f in (np.min, np.max))
+        self.one = np.where(high - low == 1, np.array(order)[low], -1)
+        self.sizes = np.array([b - a for a, b in stretches])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.stretches = np.concatenate([self.sets[order[x]][a:b] for x, (a, b) in zip(low, stretches, strict=True)])
+
+    @staticmethod
+    def _child(spans: list, stretches: list, low: int, high: int, start: int, end: int) -> None:
+        spans.append((low, high, end))
+        stretches.append((start, end))
+
+    def alike(self, x: int, percent: int, root: np.ndarray) -> np.ndarray:
+        """The sets that are alike enough to set ``x``, but for those already linked with it (of the same root)."""
         own, found = self.sets[x], []
-        n, todo = len(own), [(node, 0) for node in self.root]
-        while todo:
-            (stretch, depth, smallest, largest, alone, children), shared = todo.pop()
-            if 100 * largest < percent * n or 100 * n < percent * smallest or (alone >= 0 and root_of(alone) == root_of(x)):
-                continue
-            left = n
-            if len(stretch):
-                at = np.searchsorted(own, stretch)
-                shared += int(np.count_nonzero(own[np.minimum(at, n - 1)] == stretch))
-                left = n - int(at[-1])
-            if shared + min(left, largest - depth) < needed(n, smallest, percent):
-                continue
-            if children:
-                todo += [(child, shared) for child in children]
-            elif alone >= 0 and shared >= needed(n, largest, percent):
-                found.append(alone)
-                return found
-        return found
+        n, nodes, shared = len(own), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        self.member[own] = True
+        while len(nodes):
+            known = (self.one[nodes] >= 0) & (root[self.one[nodes]] == root[x])
+            fits = ~known & (100 * self.largest[nodes] >= percent * n) & (100 * n >= percent * self.smallest[nodes])
+            nodes, shared = nodes[fits], shared[fits]
+            sizes = self.sizes[nodes]
+            ends = np.cumsum(sizes)
+            at = np.repeat(self.starts[nodes] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+            hits = np.concatenate([[0], np.cumsum(self.member[self.stretches[at]])])
+            shared = shared + hits[ends] - hits[ends - sizes]
+            last = self.stretches[np.maximum(self.starts[nodes] + sizes - 1, 0)] if len(self.stretches) else sizes
+            left = np.where(sizes > 0, n - np.searchsorted(own, last, side="right"), n)
+            least = -(-percent * (n + self.smallest[nodes]) // (100 + percent))
+            able = shared + np.minimum(left, self.largest[nodes] - self.depth[nodes]) >= least
+            nodes, shared = nodes[able], shared[able]
+            leaf = (self.one[nodes] >= 0) & (self.depth[nodes] == self.largest[nodes])
+            found.append(self.one[nodes[leaf]])
+            first, end = self.children[nodes[~leaf]].T
+            counts = end - first
+            ends = np.cumsum(counts)
+            nodes = np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+            shared = np.repeat(shared[~leaf], counts)
+        self.member[own] = False
+        return np.concatenate(found)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set, the position of one set that stands for all it is linked with, through others too."""
-    parent = list(range(len(sets)))
-
-    def root_of(k: int) -> int:
-        while parent[k] != k:
-            parent[k] = parent[parent[k]]
-            k = parent[k]
-        return k
-
-    tree = PrefixTree(sets)
-    for x in range(len(sets)):
-        while other := tree.alike(x, percent, root_of):
-            parent[root_of(x)] = root_of(other[0])
-    return [root_of(k) for k in range(len(sets))]
+    root, tree = np.arange(len(sets)), PrefixTree(sets)
+    if len(sets) > 1:
+        for x in range(len(sets)):
+            if (root == root[x]).all():
+                break
+            for other in tree.alike(x, percent, root).tolist():
+                if root[other] != root[x]:
+                    root[root == root[other]] = root[x]
+    return root.tolist()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
