@@ -37,8 +37,9 @@ def orders_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_report_for_instance(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID) -> DataFrame:
-    """The order history of one product instance, numbered as in the full report."""
-    return _orders.orders_report(Sources(spark, root), instance_id=instance_id)
+    """The order history of one product instance, numbered as in the full report; none for a NULL id."""
+    report = _orders.orders_report(Sources(spark, root), instance_id=instance_id)
+    return report if instance_id is not None else report.limit(0)
 
 
 def subscriptions_report(spark: SparkSession, root: str) -> DataFrame:
@@ -47,8 +48,9 @@ def subscriptions_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subscriptions_report_for_instance(spark: SparkSession, root: str, sdp_instance_id: str = EXAMPLE_ID) -> DataFrame:
-    """The subscription history of the instances with one primary id (no fallback), numbered on its own."""
-    return _subs.subscriptions_report(Sources(spark, root), sdp_instance_id=sdp_instance_id)
+    """The subscription history of the instances with one primary id (no fallback), numbered on its own; none for a NULL id."""
+    report = _subs.subscriptions_report(Sources(spark, root), sdp_instance_id=sdp_instance_id)
+    return report if sdp_instance_id is not None else report.limit(0)
 
 
 def legacy_report(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID) -> DataFrame:

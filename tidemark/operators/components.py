@@ -11,8 +11,7 @@ round every node takes the smallest label among itself and its neighbours, then
 jumps to its label's label. Jumping halves the remaining distance, so long chains
 need O(log n) rounds rather than O(n). Each round's labels are written to the
 shared checkpoint folder (when configured) to cut lineage. The loop stops once
-no label changes, which a count per round detects, or after ``max_rounds``,
-when it raises rather than return partial components.
+no label changes, which a count per round detects. Labels only ever fall, so it does stop.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def star_edges(holders: DataFrame, value: str, node: str, tuning: Tuning | None
     return e.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, tuning: Tuning | None = None) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, tuning: Tuning | None = None) -> DataFrame:
     """Label each node (column ``node``) with the least node of its component (``component``).
 
     ``edges`` has columns ``src`` and ``dst`` (undirected); endpoints missing from
@@ -54,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     )
     labels = materialize(all_nodes.select("node", F.col("node").alias("label")))
     hot = hot_keys(und, ["dst"], tuning)
-    for _ in range(max_rounds):
+    while True:
         # smallest label among the neighbours
         nb = salted_join(und, labels.withColumnRenamed("node", "_n"), [("dst", "_n")], "inner", hot=hot, tuning=tuning)
         proposed = nb.groupBy(F.col("src").alias("_s")).agg(F.min("label").alias("_m"))
@@ -74,7 +73,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def with_component_size(labels: DataFrame, tuning: Tuning | None = None) -> DataFrame:

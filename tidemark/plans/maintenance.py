@@ -128,8 +128,12 @@ def consistent_instance_sample(src: Sources, fraction: float, out_root: str, acc
 
 # --------------------------------------------------------------------------- change detection
 def key_fingerprints(df: DataFrame, key: str) -> DataFrame:
-    """Per key: row count and two sums of independent row hashes (order-insensitive)."""
-    cols = [F.col(c) for c in df.columns]
+    """Per key: row count and two sums of independent row hashes (order-insensitive).
+
+    Spark's hashes pass over NULLs, so the NULL flags are hashed as well: a value that moves to
+    a neighbouring column changes the row.
+    """
+    cols = [c for name in df.columns for c in (F.col(name), F.col(name).isNull())]
     return df.groupBy(F.col(key).alias("_fk")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("_h1"),
