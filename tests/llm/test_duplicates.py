@@ -51,6 +51,18 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == components(texts, 4, 85)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_alike_sets_have_a_part_in_common(percent):
+    rng, hashes = random.Random(percent), np.random.default_rng(percent)
+    for _ in range(1500):
+        n = rng.choice([1, 2, 5, 7, 8, 12, 20, 40, 100, 500])
+        gone = rng.randint(0, n * (100 - percent) // 100)
+        new = rng.randint(0, 100 * (n - gone) // percent - n)
+        numbers = hashes.integers(0, 1 << 64, n + new, dtype=np.uint64)
+        a, b = np.sort(numbers[:n]), np.sort(numbers[gone:])
+        assert len(np.intersect1d(jaccard_join.part_keys(a, percent), jaccard_join.part_keys(b, percent)))
+
+
 def test_repeated_passage_stays_once(documents):
     rng = random.Random(8)
     passage = " ".join(sentences(rng, 12))

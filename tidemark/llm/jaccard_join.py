@@ -1,15 +1,15 @@
 """Joining documents whose sets of word n-grams are alike, with a prefix tree.
 
-All sets are ordered alike: n-grams that many documents have come last, others by hash. Two
-sets that are alike enough must then share one of their first n-grams, so documents that
-share none are never compared. Documents with equal sets form one class, of which a single
-copy goes on. Classes that share a first n-gram, directly or through others, form a group.
+Candidates come first. The range of n-gram hashes is cut into more parts than two sets that are alike can
+differ in, so such sets have the same n-grams in one part at least. Documents without such a part in common
+are never compared, and a shared passage alone seldom fills a whole part. Documents with equal sets form one
+class, of which a single copy goes on. Classes with a part in common, directly or through others, form a group.
 
-The sets of a group go into a prefix tree. A set walks down the tree, adding up what it
+The sets of a group go into a prefix tree, ordered by hash. A set walks down the tree, adding up what it
 shares with each stretch once for all sets below, and turns back where the n-grams
 left cannot make up for those missed. Sets already known to be linked are not compared again.
-A group above ``BLOCK`` classes is cut into blocks, and each pair of blocks gets a tree of its own, in
-a task of its own.
+A group above ``BLOCK`` classes is cut into blocks. A few classes of the group visit every block, which joins
+up a group of near copies. Only where a group is still in pieces does each pair of its blocks get a tree.
 
 Returned are classes and components, never pairs of copies. A text without words has an empty
 set and is linked with nothing; one with fewer words than an n-gram has its whole sequence as
@@ -18,6 +18,8 @@ one. NULL ids take part; a component's id is the smallest id in it.
 
 from __future__ import annotations
 
+import math
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -32,18 +34,17 @@ from tidemark.llm.texts import map_texts
 from tidemark.operators.materialize import materialize
 
 BLOCK = 1000
+# About so many classes of a large group visit all of its blocks.
+VISITORS = 20
 STRETCH = 64
-# A shingle is frequent if this share of all documents has it. That bounds their number by the mean set size over the share.
-FREQUENT = 0.002
 REMEMBERED = 500_000
-_LAST = np.uint64(1 << 63)
 
 
 class Shingler:
-    """Sets of word n-grams as sorted 64-bit numbers: the top bit marks frequent ones, so that they come last."""
+    """Sets of word n-grams as sorted 64-bit numbers."""
 
-    def __init__(self, size: int, frequent: np.ndarray | None = None):
-        self.size, self.frequent, self.known = size, frequent, {}
+    def __init__(self, size: int):
+        self.size, self.known = size, {}
 
     def shingles(self, text: bytes) -> np.ndarray:
         words = text.lower().split()
@@ -51,40 +52,50 @@ class Shingler:
             return np.zeros(0, np.uint64)
         for w in set(words).difference(self.known):
             self.known[w] = xxhash.xxh3_64_intdigest(w)
-        numbers = np.array([self.known[w] for w in words], np.uint64)
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        found = np.unique(group_hashes(numbers, min(self.size, len(words))) & ~_LAST)
-        if self.frequent is not None and len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, found), len(self.frequent) - 1)
-            found = np.sort(np.where(self.frequent[at] == found, found | _LAST, found))
-        return found
+        return np.unique(group_hashes(numbers, min(self.size, len(words))))
 
 
-class Shingling:
-    """Makes a task's shingler, with the frequent n-grams as they were sent to it."""
+@lru_cache(maxsize=1000)
+def parts(largest: int, percent: int) -> tuple[np.ndarray, int]:
+    """Where the parts begin for sets of at most ``largest`` n-grams, and how many may be empty.
 
-    def __init__(self, size: int, frequent):
-        self.size, self.frequent = size, frequent
-
-    def __call__(self) -> Shingler:
-        return Shingler(self.size, self.frequent.value)
-
-
-def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """The n-grams that many documents have. They only set the order, which any choice leaves right."""
-
-    def run(batches):
-        s = Shingler(size)
-        for batch in batches:
-            sets = [s.shingles(t or b"") for t in batch.column(0).to_pylist()]
-            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            often = n >= max(2, FREQUENT * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].astype(np.int64)), pa.array(n[often])], names=["shingle", "n"])
-
-    counted = docs.select(F.col("text").cast("binary")).mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    least = max(8, FREQUENT * docs.count())
-    return np.sort(counted.where(F.col("n") >= least).select("shingle").toArrow()["shingle"].to_numpy().astype(np.uint64))
+    Sets that are alike differ in at most ``differing`` n-grams, and so in at most as many parts. All parts
+    beyond these are equal. There are enough of them that one is not empty, but for rare sets with more
+    empty parts than ``spare``.
+    """
+    differing = 2 * largest * (100 - percent) // (100 + percent)
+    smallest, spare = largest * percent * percent / 10_000, 0
+    while differing:
+        n = differing + 1 + spare
+        empty = n * math.exp(-smallest / n)
+        if spare >= empty + 2.5 * math.sqrt(empty) - 0.5 or spare > differing:
+            break
+        spare += 1
+    n = differing + 1 + spare
+    return np.arange(n, dtype=np.uint64) * np.uint64((1 << 64) // n - (n == 1)), spare
+
+
+def size_limits(n: int, percent: int) -> tuple[int, int]:
+    """The largest size in the size class of ``n``, and in the next one. Sets that are alike are in one class or in neighbouring ones."""
+    largest = 1
+    while largest < n:
+        largest = (largest + 1) * 100 // percent
+    return largest, (largest + 1) * 100 // percent
+
+
+def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """A hash for each part of a set, for its own size class and the next. Sets that are alike have one in common."""
+    sums, keys = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found * np.uint64(0x9E3779B97F4A7C15) ^ found >> np.uint64(29))]), []
+    for largest in size_limits(len(found), percent):
+        starts, spare = parts(largest, percent)
+        at = np.append(np.searchsorted(found, starts), len(found))
+        own = (sums[at[1:]] - sums[at[:-1]]) + (starts + np.uint64(largest)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        filled = at[1:] > at[:-1]
+        keys.append(own if len(own) - filled.sum() > spare else own[filled])
+    return np.concatenate(keys).astype(np.int64)
 
 
 class PrefixTree:
@@ -186,70 +197,91 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     of the union. Returns ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``,
     ``class_id`` (equal sets have the same one) and ``component_id``.
     """
-    shingler = Shingling(size, docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size)))
 
     def start():
-        s = shingler()
+        s = Shingler(size)
 
         def work(texts):
-            sets = [s.shingles(t) for t in texts]
-            first = [x[: len(x) - needed_share(len(x), percent) + 1].astype(np.int64) if len(x) else None for x in sets]
-            names = [xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63) if len(x) else None for x in sets]
-            return [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64()), pa.array(first, pa.list_(pa.int64()))]
+            sizes, names, keys = [], [], []
+            for t in texts:
+                found = s.shingles(t)
+                sizes.append(len(found))
+                names.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None)
+                keys.append(part_keys(found, percent) if len(found) else np.zeros(0, np.int64))
+            return [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), *_first_of_each(keys, names)]
 
         return work
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id bigint, first array<bigint>", ("doc_id", "text_key")))
+    members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id bigint, keys array<bigint>, near array<bigint>", ("doc_id", "text_key")))
     classes = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "text_key")).alias("copy"))
-    groups = _groups(members, percent)
-    linked_classes = _components(keyed, classes, groups, shingler, percent)
+    linked_classes = _components(keyed, classes, _groups(members), size, percent)
     # The smallest id of each component, for the classes that are linked with others.
     ids = classes.select("class_id", "id")
     smallest = linked_classes.join(ids, "class_id").groupBy("component").agg(F.min("id").alias("component_id"))
     found = linked_classes.join(smallest, "component").select("class_id", "component_id")
     by_class = ids.join(found, "class_id", "left").select("class_id", F.coalesce("component_id", "id").alias("component_id"))
-    return members.drop("first").join(by_class, "class_id", "left").select(
+    return members.drop("keys", "near").join(by_class, "class_id", "left").select(
         "doc_id", "text_key", "n_shingles", "class_id", F.when(F.col("class_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
-def needed_share(n: int, percent: int) -> int:
-    """The least a set of size ``n`` shares with any set that is alike enough."""
-    return -(-percent * n // 100)
-
-
-def _groups(members: DataFrame, percent: int) -> DataFrame:
-    """Classes that share one of their first n-grams, directly or through others: ``class_id`` and ``group``.
+def _first_of_each(keys: list[np.ndarray], names: list[int | None]) -> list[pa.Array]:
+    """Of a batch's keys, each where it comes first; and for each set the classes that had one of its keys before.
 
-    Among the classes with an n-gram, sets too different in size cannot be alike. In order of size, each
-    is linked with the one before if those two could be; this joins all that could be, with one link
-    each. An n-gram that is frequent links its classes with the smallest instead, which is combined
-    before any rows move.
+    So a key that very many documents have moves once per batch.
     """
-    rows = members.select("class_id", F.col("n_shingles").cast("int").alias("n"), F.explode("first").alias("shingle"))
-    in_order = Window.partitionBy("shingle").orderBy("n", "class_id")
-    chained = rows.where("shingle >= 0").select("class_id", "n", F.lag("class_id").over(in_order).alias("dst"), F.lag("n").over(in_order).alias("before"))
-    chained = chained.where((F.col("class_id") != F.col("dst")) & (100 * F.col("before") >= percent * F.col("n")))
-    often = rows.where("shingle < 0").select("class_id", "shingle").distinct()
-    starred = often.join(often.groupBy("shingle").agg(F.min("class_id").alias("dst")), "shingle").where("class_id <> dst")
-    edges = chained.select(F.col("class_id").alias("src"), "dst").unionByName(starred.select(F.col("class_id").alias("src"), "dst"))
+    owner, every = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.concatenate(keys)
+    _, first, number = np.unique(every, return_index=True, return_inverse=True)
+    earlier = owner[first[number]]
+    new = first[number] == np.arange(len(every))
+    near: list[set] = [set() for _ in keys]
+    for x in np.unique(owner[~new] * len(keys) + earlier[~new]).tolist():
+        a, b = divmod(x, len(keys))
+        if names[a] != names[b]:
+            near[a].add(names[b])
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(keys)))])
+    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(every[new], pa.int64())), pa.array([list(n) for n in near], pa.list_(pa.int64()))]
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """Classes with a part in common, directly or through others: ``class_id`` and ``group``."""
+    keys = members.select("class_id", F.explode("keys").alias("key"))
+    chained = keys.select(F.col("class_id").alias("src"), F.lag("class_id").over(Window.partitionBy("key").orderBy("class_id")).alias("dst"))
+    edges = chained.where("src <> dst").unionByName(members.select(F.col("class_id").alias("src"), F.explode("near").alias("dst")))
     return components(edges).select(F.col("node").alias("class_id"), F.col("component").alias("group"))
 
 
-def _components(keyed: DataFrame, classes: DataFrame, groups: DataFrame, shingler, percent: int) -> DataFrame:
+def _components(keyed: DataFrame, classes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """``class_id`` and ``component`` of the classes in groups, from one copy of each."""
-    large = groups.groupBy("group").count().where(F.col("count") > BLOCK).select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    copies = groups.join(classes.select("class_id", "copy"), "class_id").join(large, "group", "left")
-    copies = copies.select("group", "class_id", F.coalesce("blocks", F.lit(1)).alias("blocks"), F.col("copy.doc_id").alias("_id"), F.col("copy.text_key").alias("_key"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
+    large = sizes.where(F.col("n") > BLOCK)
+    copies = groups.join(large, "group", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int"))
+    copies = copies.withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    visits = F.pmod(F.xxhash64("class_id", F.lit(1)), F.col("n")) < VISITORS
+    own = F.when(visits, every).otherwise(F.array("block"))
+    found = _linked(keyed, classes, copies.withColumn("trees", F.transform(own, lambda k: F.struct(k.alias("low"), k.alias("high")))), size, percent)
+    if large.isEmpty():
+        return found.select(F.col("src").alias("class_id"), F.col("dst").alias("component"))
+    joined = components(found).select(F.col("node").alias("class_id"), "component")
+    # Large groups that are still in pieces.
+    pieces = copies.where("blocks > 1").join(joined, "class_id").groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    pairs = F.transform(F.filter(every, lambda k: k != F.col("block")), lambda k: F.struct(F.least(k, "block").alias("low"), F.greatest(k, "block").alias("high")))
+    rest = copies.join(pieces.select("group"), "group", "left_semi").withColumn("trees", pairs)
+    return components(found.unionByName(_linked(keyed, classes, rest, size, percent))).select(F.col("node").alias("class_id"), "component")
+
+
+def _linked(keyed: DataFrame, classes: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``src``, ``dst`` between the classes that are dealt to the same tree (``group`` and one of ``trees``)."""
+    copies = dealt.join(classes.select("class_id", "copy"), "class_id").select("group", "trees", "class_id", F.col("copy.doc_id").alias("_id"), F.col("copy.text_key").alias("_key"))
+    # Rows that repeat both id and text are one copy: the tree's task keeps one set per class.
     chosen = keyed.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
-    block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, block).alias("low"), F.greatest(k, block).alias("high")))
     # Texts move rather than sets: they compress to less than half the size.
-    dealt = chosen.select("group", F.inline(others), "class_id", F.col("text").cast("binary").alias("text"))
+    texts = chosen.select("group", F.inline("trees"), "class_id", F.col("text").cast("binary").alias("text"))
 
     def run(batches):
-        s = shingler()
+        s = Shingler(size)
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for _, members in groupby(rows, key=lambda r: r[:3]):
             sets = {m[3]: s.shingles(m[4]) for m in members}
@@ -257,8 +289,4 @@ def _components(keyed: DataFrame, classes: DataFrame, groups: DataFrame, shingle
             roots = linked(list(sets.values()), percent)
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([names[k] for k in roots], pa.int64())], names=["src", "dst"])
 
-    found = dealt.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(run, "src bigint, dst bigint")
-    if large.isEmpty():
-        return materialize(found.select(F.col("src").alias("class_id"), F.col("dst").alias("component")))
-    # Blocks of one group find the same components in parts; links between them join these up.
-    return components(found).select(F.col("node").alias("class_id"), "component")
+    return materialize(texts.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(run, "src bigint, dst bigint"))
