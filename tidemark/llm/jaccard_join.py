@@ -9,7 +9,7 @@ The sets of a group go into a prefix tree, ordered by hash. A set walks down the
 shares with each stretch once for all sets below, and turns back where the n-grams
 left cannot make up for those missed. Sets already known to be linked are not compared again.
 A group above ``BLOCK`` classes is cut into blocks. A few classes of the group visit every block, which joins
-up a group of near copies. Only where a group is still in pieces does each pair of its blocks get a tree.
+up a group of near copies; then those still apart do so.
 
 Returned are classes and components, never pairs of copies. A text without words has an empty
 set and is linked with nothing; one with fewer words than an n-gram has its whole sequence as
@@ -264,12 +264,16 @@ def _components(keyed: DataFrame, classes: DataFrame, groups: DataFrame, size: i
     found = _linked(keyed, classes, copies.withColumn("trees", F.transform(own, lambda k: F.struct(k.alias("low"), k.alias("high")))), size, percent)
     if large.isEmpty():
         return found.select(F.col("src").alias("class_id"), F.col("dst").alias("component"))
-    joined = components(found).select(F.col("node").alias("class_id"), "component")
-    # Large groups that are still in pieces.
-    pieces = copies.where("blocks > 1").join(joined, "class_id").groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    pairs = F.transform(F.filter(every, lambda k: k != F.col("block")), lambda k: F.struct(F.least(k, "block").alias("low"), F.greatest(k, "block").alias("high")))
-    rest = copies.join(pieces.select("group"), "group", "left_semi").withColumn("trees", pairs)
-    return components(found.unionByName(_linked(keyed, classes, rest, size, percent))).select(F.col("node").alias("class_id"), "component")
+    # In large groups that are still in pieces, classes outside the largest piece visit every block. If these are
+    # too many for that, each pair of blocks gets a tree.
+    placed = copies.where("blocks > 1").drop("n").join(components(found).withColumnRenamed("node", "class_id"), "class_id")
+    pieces = placed.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    rest = placed.join(pieces.where("main.n < n"), "group")
+    outside, few = F.col("component") != F.col("main.component"), F.col("n") - F.col("main.n") <= BLOCK
+    others = F.when(~few, F.filter(every, lambda k: k != F.col("block"))).when(outside, every).otherwise(F.array("block"))
+    trees = F.transform(others, lambda k: F.struct(F.when(few, k).otherwise(F.least(k, "block")).alias("low"), F.when(few, k).otherwise(F.greatest(k, "block")).alias("high")))
+    more = _linked(keyed, classes, rest.withColumn("trees", trees), size, percent)
+    return components(found.unionByName(more)).select(F.col("node").alias("class_id"), "component")
 
 
 def _linked(keyed: DataFrame, classes: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFrame:

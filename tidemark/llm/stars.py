@@ -1,32 +1,50 @@
 """Connected components of a graph of numbered nodes, by turning it into stars.
 
-In each round every node first hands its larger neighbours on to the smallest node around it, then its smaller
-ones. This keeps components whole and never adds edges, and after a few rounds (about the logarithm of the
-longest path) each component is a star around its smallest node. A round is two aggregates and two joins.
+Each task first joins up what it can of the edges it holds. In each round every node then hands its larger
+neighbours on to the smallest node around it, then its smaller ones. This keeps components whole and never adds
+edges, and after a few rounds (about the logarithm of the longest path) each component is a star around its
+smallest node. A round is two aggregates and two joins, and one aggregate tells whether all are stars.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.materialize import materialize
 
 
+def joined_up(batches):
+    """Each node of a batch's edges with the smallest node that it leads to within the batch."""
+    for batch in batches:
+        root: dict[int, int] = {}
+
+        def find(x: int) -> int:
+            while (up := root.setdefault(x, x)) != x:
+                root[x] = root[up]
+                x = up
+            return x
+
+        for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            a, b = find(a), find(b)
+            root[max(a, b)] = min(a, b)
+        yield pa.RecordBatch.from_arrays([pa.array(list(root), pa.int64()), pa.array([find(x) for x in root], pa.int64())], names=["u", "v"])
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``src``, ``dst`` with the smallest node of its ``component``."""
-    own = edges.where("src = dst").select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    stars = materialize(edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    before = None
+    # Nodes that stand for themselves in a batch, among them those whose only edge leads back to them, are kept apart.
+    first = materialize(edges.select("src", "dst").mapInArrow(joined_up, "u bigint, v bigint").distinct())
+    own, stars = first.where("u = v"), first.where("u <> v")
     while True:
+        ends = stars.select(F.col("u").alias("n"), F.lit(1).alias("up")).unionByName(stars.select(F.col("v").alias("n"), F.lit(0).alias("up")))
+        if ends.groupBy("n").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or ups > least").isEmpty():
+            found = stars.unionByName(own).groupBy("u").agg(F.min("v").alias("component"))
+            return materialize(found.select(F.col("u").alias("node"), "component"))
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.min("v").alias("m"))
-        handed = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
+        handed = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
         smallest = handed.groupBy("u").agg(F.min("v").alias("m"))
         moved = handed.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = materialize(moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            found = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
-            return found.unionByName(stars.select(F.col("v").alias("node"), F.col("v").alias("component"))).unionByName(own).groupBy("node").agg(F.min("component").alias("component"))
-        before = now
