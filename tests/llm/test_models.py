@@ -119,3 +119,8 @@ def test_language_model_equals_plain_counting(documents):
         assert (r.n_tokens, r.n_known, r.train_tokens, r.held_out) == (len(own), sum(w in words for w in own), total, not trained(r.doc_id))
         assert math.isclose(r.base_score, sum(math.log10((words[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in own), rel_tol=1e-9)
         assert math.isclose(r.score, sum(math.log10(probability(v, w)) for v, w in zip(["<s>", *own], own)), rel_tol=1e-9)
+
+
+def test_language_model_of_odd_rows(documents, odd_rows):
+    assert sorted(str(r.doc_id) for r in katz.score_texts(documents(odd_rows)).collect()) == sorted(str(k) for k, _ in odd_rows)
+    assert katz.score_texts(documents([])).count() == 0
