@@ -195,7 +195,7 @@ def scorer(words: Discounted, pairs: Discounted):
         missing, times = np.unique(s.doc[at] * len(s.hashes) + s.v[s.pair[at]], return_counts=True)
         doc, v = np.divmod(missing, len(s.hashes))
         used = np.unique(s.v[new])
-        free, taken = (np.bincount(s.v[new], x[new], len(s.hashes))[used] for x in (pair - kept, p[s.w]))
+        free, taken = (np.bincount(s.v[new], x[new], len(s.hashes))[used].astype(float) for x in (pair - kept, p[s.w]))
         names = s.hashes.astype(np.int64)
         one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
         struct = lambda **c: one(pa.StructArray.from_arrays([pa.array(x) for x in c.values()], list(c)))
