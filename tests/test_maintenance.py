@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 from small import day, sources
 
@@ -74,6 +75,17 @@ def test_refresh_and_staging(spark, scratch):
     assert rows(VersionedTable(spark, f"{scratch}/r/orders").read()) == rows(orders_report(src))
 
 
+def test_a_failed_report_leaves_the_other_rebuilt(spark, scratch, monkeypatch):
+    def broken(src):
+        raise ValueError("no orders today")
+
+    monkeypatch.setattr(maintenance._orders, "orders_report", broken)
+    with pytest.raises(ExceptionGroup) as raised:
+        maintenance.refresh_reports(order_case(spark, True), f"{scratch}/one")
+    assert [str(e) for e in raised.value.exceptions] == ["no orders today"]
+    assert len(VersionedTable(spark, f"{scratch}/one/subscriptions").read().columns) == 29
+
+
 def test_snapshot_diff_counts_copies(spark):
     old = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string")
     new = spark.createDataFrame([(1, "a"), (3, "c"), (3, "c")], "k int, v string")

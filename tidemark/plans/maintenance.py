@@ -46,16 +46,24 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def refresh_reports(src: Sources, root: str) -> DataFrame:
     """Rebuild the stored orders and subscriptions reports below ``root``.
 
-    The two reports are independent; each replacement is all-or-nothing. Returns
+    The two reports are independent; each replacement is all-or-nothing. If one
+    fails, the other is still rebuilt before the error is raised. Returns
     one row per report with the stored row and column counts.
     """
     spark = src.spark
-    out = []
+    out, failed = [], []
     for name, build in (("orders", _orders.orders_report), ("subscriptions", _subs.subscriptions_report)):
         table = VersionedTable(spark, f"{root}/{name}")
-        table.replace(build(src))
+        try:
+            table.replace(build(src))
+        except Exception as error:
+            error.add_note(f"while rebuilding the {name} report")
+            failed.append(error)
+            continue
         stored = table.read()
         out.append((name, stored.count(), len(stored.columns)))
+    if failed:
+        raise ExceptionGroup("reports not rebuilt", failed)
     return _summary(spark, out, "report string, row_count bigint, column_count bigint")
 
 
