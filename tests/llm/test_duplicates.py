@@ -51,6 +51,23 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == components(texts, 4, 85)
 
 
+@pytest.mark.parametrize("block", [4, 30])
+def test_one_large_group_of_changed_copies(documents, monkeypatch, block):
+    """Copies with so many changed words that most are like the original alone, or like none."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "VISITORS", 2)
+    rng = random.Random(block)
+    words = " ".join(sentences(rng, 14)).split()
+    texts = []
+    for k in range(45):
+        changed = list(words)
+        for at in rng.sample(range(len(words)), k % 6):
+            changed[at] = f"new{k}x{at}"
+        texts.append(" ".join(changed))
+    found = jaccard_join.near_duplicates(documents(list(enumerate(texts))), size=4, percent=85).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == components(texts, 4, 85)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_alike_sets_have_a_part_in_common(percent):
     rng, hashes = random.Random(percent), np.random.default_rng(percent)

@@ -8,8 +8,8 @@ class, of which a single copy goes on. Classes with a part in common, directly o
 The sets of a group go into a prefix tree, ordered by hash. A set walks down the tree, adding up what it
 shares with each stretch once for all sets below, and turns back where the n-grams
 left cannot make up for those missed. Sets already known to be linked are not compared again.
-A group above ``BLOCK`` classes is cut into blocks. A few classes of the group visit every block, which joins
-up a group of near copies; then those still apart do so.
+A group above ``BLOCK`` classes is cut into blocks. The classes that have most in common with others visit every
+block: copies changed here and there are nearer to their original than to each other. Then those still apart do so.
 
 Returned are classes and components, never pairs of copies. A text without words has an empty
 set and is linked with nothing; one with fewer words than an n-gram has its whole sequence as
@@ -34,7 +34,7 @@ from tidemark.llm.texts import map_texts
 from tidemark.operators.materialize import materialize
 
 BLOCK = 1000
-# About so many classes of a large group visit all of its blocks.
+# So many classes of a large group visit all of its blocks.
 VISITORS = 20
 STRETCH = 64
 REMEMBERED = 500_000
@@ -99,18 +99,18 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 class PrefixTree:
-    """Sets of ordered numbers, sharing the stretches with which they begin.
+    """Sets of ordered numbers, sharing the stretches with which they begin. Those not in ``stays`` only look for others.
 
     Nodes are numbered level by level, the children of a node side by side, and their attributes are arrays: a
     walk takes all branches of a level at once.
     """
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], stays: np.ndarray):
         values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         self.sets = np.split(numbers, np.cumsum([len(s) for s in sets])[:-1])
         self.member = np.zeros(len(values) + 1, bool)
         keys = [s.astype(">u4").tobytes() for s in self.sets]
-        order = sorted(range(len(sets)), key=keys.__getitem__)
+        order = sorted(np.flatnonzero(stays).tolist(), key=keys.__getitem__)
         # Per node: its sets (from, to in order), its stretch within the first of them (from, to), children (from, to).
         spans, stretches, children = [(0, len(order), 0)], [(0, 0)], []
         sizes, k = np.array([len(self.sets[x]) for x in order]), 0
@@ -177,13 +177,18 @@ class PrefixTree:
         return np.concatenate(found)
 
 
-def linked(sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set, the position of one set that stands for all it is linked with, through others too."""
-    root, tree = np.arange(len(sets)), PrefixTree(sets)
-    if len(sets) > 1:
-        for x in range(len(sets)):
-            if (root == root[x]).all():
-                break
+def linked(sets: list[np.ndarray], percent: int, known: list[int], searches: list[bool], stays: list[bool]) -> list[int]:
+    """For each set, the position of one set that stands for all it is linked with, through others too.
+
+    Sets with the same number in ``known`` are linked already. Of the others, those that search are compared with those that stay.
+    """
+    first: dict[int, int] = {}
+    root, own = np.array([first.setdefault(k, x) for x, k in enumerate(known)]), np.array(stays)
+    if len(first) > 1 and any(stays):
+        tree = PrefixTree(sets, own)
+        for x in np.flatnonzero(searches).tolist():
+            if (root[own] == root[x]).all():
+                continue
             for other in tree.alike(x, percent, root).tolist():
                 if root[other] != root[x]:
                     root[root == root[other]] = root[x]
@@ -203,31 +208,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
         def work(texts):
             sizes, names, keys = [], [], []
+            seen = {None}
             for t in texts:
                 found = s.shingles(t)
                 sizes.append(len(found))
                 names.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None)
-                keys.append(part_keys(found, percent) if len(found) else np.zeros(0, np.int64))
+                # One copy stands for all equal sets.
+                keys.append(np.zeros(0, np.int64) if names[-1] in seen else part_keys(found, percent))
+                seen.add(names[-1])
             return [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), *_first_of_each(keys, names)]
 
         return work
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id bigint, keys array<bigint>, near array<bigint>", ("doc_id", "text_key")))
-    classes = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "text_key")).alias("copy"))
+    members = materialize(map_texts(keyed, start, "n_shingles bigint, class_id bigint, keys array<bigint>, near array<bigint>, common double", ("doc_id", "text_key")))
+    classes = members.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "text_key")).alias("copy"), F.max("common").alias("common"))
     linked_classes = _components(keyed, classes, _groups(members), size, percent)
     # The smallest id of each component, for the classes that are linked with others.
     ids = classes.select("class_id", "id")
     smallest = linked_classes.join(ids, "class_id").groupBy("component").agg(F.min("id").alias("component_id"))
     found = linked_classes.join(smallest, "component").select("class_id", "component_id")
     by_class = ids.join(found, "class_id", "left").select("class_id", F.coalesce("component_id", "id").alias("component_id"))
-    return members.drop("keys", "near").join(by_class, "class_id", "left").select(
+    return members.drop("keys", "near", "common").join(by_class, "class_id", "left").select(
         "doc_id", "text_key", "n_shingles", "class_id", F.when(F.col("class_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
 
 def _first_of_each(keys: list[np.ndarray], names: list[int | None]) -> list[pa.Array]:
-    """Of a batch's keys, each where it comes first; and for each set the classes that had one of its keys before.
+    """Of a batch's keys, each where it comes first; for each set the classes that had one of its keys before; and with how many sets it shares a key on average.
 
     So a key that very many documents have moves once per batch.
     """
@@ -241,7 +249,8 @@ def _first_of_each(keys: list[np.ndarray], names: list[int | None]) -> list[pa.A
         if names[a] != names[b]:
             near[a].add(names[b])
     offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(keys)))])
-    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(every[new], pa.int64())), pa.array([list(n) for n in near], pa.list_(pa.int64()))]
+    common = np.bincount(owner, np.bincount(number)[number], len(keys)) / np.maximum(np.bincount(owner, minlength=len(keys)), 1)
+    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(every[new], pa.int64())), pa.array([list(n) for n in near], pa.list_(pa.int64())), pa.array(common)]
 
 
 def _groups(members: DataFrame) -> DataFrame:
@@ -255,42 +264,57 @@ def _groups(members: DataFrame) -> DataFrame:
 def _components(keyed: DataFrame, classes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """``class_id`` and ``component`` of the classes in groups, from one copy of each."""
     sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
-    large = sizes.where(F.col("n") > BLOCK)
-    copies = groups.join(large, "group", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int"))
-    copies = copies.withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    visits = F.pmod(F.xxhash64("class_id", F.lit(1)), F.col("n")) < VISITORS
-    own = F.when(visits, every).otherwise(F.array("block"))
-    found = _linked(keyed, classes, copies.withColumn("trees", F.transform(own, lambda k: F.struct(k.alias("low"), k.alias("high")))), size, percent)
+    copies = groups.join(classes.select("class_id", "copy", "common"), "class_id").join(sizes.where(F.col("n") > BLOCK), "group", "left")
+    copies = copies.withColumn("blocks", F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int")).drop("n")
+    copies = materialize(copies.withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")))
+    large, alone = copies.where("blocks > 1"), F.col("class_id").alias("known")
+    block, yes = F.col("block"), F.lit(True)
+    tree = lambda low, high, searches, stays: F.struct(low.alias("low"), high.alias("high"), searches.alias("searches"), stays.alias("stays"))
     if large.isEmpty():
+        found = _linked(keyed, copies.select("*", alone, F.lit(0).alias("turn"), F.array(tree(block, block, yes, yes)).alias("trees")), size, percent)
         return found.select(F.col("src").alias("class_id"), F.col("dst").alias("component"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    # The best of each of VISITORS parts of a group, so that no task has to put a whole group in order.
+    best = large.groupBy("group", F.pmod(F.xxhash64("class_id", F.lit(1)), F.lit(VISITORS))).agg(F.max(F.struct("common", "class_id")).alias("best"))
+    dealt = copies.join(best.select("best.class_id", F.lit(0).alias("first")), "class_id", "left").withColumn("turn", F.coalesce("first", F.lit(1)))
+    own = F.when(F.col("turn") == 0, every).otherwise(F.array("block"))
+    found = _linked(keyed, dealt.select("*", alone, F.transform(own, lambda k: tree(k, k, yes, k == block)).alias("trees")), size, percent)
     # In large groups that are still in pieces, classes outside the largest piece visit every block. If these are
     # too many for that, each pair of blocks gets a tree.
-    placed = copies.where("blocks > 1").drop("n").join(components(found).withColumnRenamed("node", "class_id"), "class_id")
+    joined = components(found)
+    placed = large.join(joined.withColumnRenamed("node", "class_id"), "class_id")
     pieces = placed.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
-    rest = placed.join(pieces.where("main.n < n"), "group")
+    rest = materialize(placed.join(pieces.where("main.n < n"), "group"))
+    if rest.isEmpty():
+        return joined.select(F.col("node").alias("class_id"), "component")
     outside, few = F.col("component") != F.col("main.component"), F.col("n") - F.col("main.n") <= BLOCK
-    others = F.when(~few, F.filter(every, lambda k: k != F.col("block"))).when(outside, every).otherwise(F.array("block"))
-    trees = F.transform(others, lambda k: F.struct(F.when(few, k).otherwise(F.least(k, "block")).alias("low"), F.when(few, k).otherwise(F.greatest(k, "block")).alias("high")))
-    more = _linked(keyed, classes, rest.withColumn("trees", trees), size, percent)
-    return components(found.unionByName(more)).select(F.col("node").alias("class_id"), "component")
+    others = F.when(~few, F.filter(every, lambda k: k != block)).when(outside, every).otherwise(F.array("block"))
+    pair = lambda k: tree(F.least(k, block), F.greatest(k, block), block < k, block > k)
+    trees = F.when(few, F.transform(others, lambda k: tree(k, k, k != block, k == block))).otherwise(F.transform(others, pair))
+    more = _linked(keyed, rest.select("*", F.col("component").alias("known"), F.lit(0).alias("turn"), trees.alias("trees")), size, percent)
+    edges = joined.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(more)
+    return components(edges).select(F.col("node").alias("class_id"), "component")
+
 
+def _linked(keyed: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``src``, ``dst`` between the classes that are dealt to the same tree (``group`` and one of ``trees``).
 
-def _linked(keyed: DataFrame, classes: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``src``, ``dst`` between the classes that are dealt to the same tree (``group`` and one of ``trees``)."""
-    copies = dealt.join(classes.select("class_id", "copy"), "class_id").select("group", "trees", "class_id", F.col("copy.doc_id").alias("_id"), F.col("copy.text_key").alias("_key"))
+    Classes with the same number ``known`` are linked already. In each tree, those that search are compared with
+    those that stay, the ones with the smallest ``turn`` first.
+    """
+    copies = dealt.select("group", "trees", "turn", "class_id", "known", F.col("copy.doc_id").alias("_id"), F.col("copy.text_key").alias("_key"))
     # Rows that repeat both id and text are one copy: the tree's task keeps one set per class.
     chosen = keyed.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
     # Texts move rather than sets: they compress to less than half the size.
-    texts = chosen.select("group", F.inline("trees"), "class_id", F.col("text").cast("binary").alias("text"))
+    texts = chosen.select("group", F.inline("trees"), "turn", "class_id", "known", F.col("text").cast("binary").alias("text"))
 
     def run(batches):
         s = Shingler(size)
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns), strict=True))
         for _, members in groupby(rows, key=lambda r: r[:3]):
-            sets = {m[3]: s.shingles(m[4]) for m in members}
-            names = list(sets)
-            roots = linked(list(sets.values()), percent)
+            sets = {name: (s.shingles(text), known, searches, stays) for *_, searches, stays, _, name, known, text in members}
+            names, (found, *rest) = list(sets), zip(*sets.values(), strict=True)
+            roots = linked(found, percent, *rest)
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([names[k] for k in roots], pa.int64())], names=["src", "dst"])
 
-    return materialize(texts.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(run, "src bigint, dst bigint"))
+    return materialize(texts.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "turn").mapInArrow(run, "src bigint, dst bigint"))
