@@ -19,7 +19,6 @@ the result. Without any training text every token has the probability one.
 from __future__ import annotations
 
 import math
-import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import held_out
-from tidemark.operators.materialize import ensure_checkpoint_dir
+from tidemark.llm.texts import held_out, stored
 
 # Counts above this are reliable and lose only the small absolute discount.
 RELIABLE = 5
@@ -38,13 +36,6 @@ SLAB = 32 << 20
 PARTITION = 1_000_000
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The rows, written once to the cluster's shared folder and read from there."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/language-model-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers as compressed bytes, those of equal rank side by side."""
     planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()

@@ -7,12 +7,15 @@ bytes changes A-Z only. A NULL text is an empty one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.materialize import ensure_checkpoint_dir
+
 # Splits a text into the pieces that byte-level BPE merges within: contractions,
 # words, numbers and signs with the blank before them, and runs of white space.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -22,6 +25,13 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written once to the cluster's shared folder and read from there."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/corpus-rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def held_out(key: str, folds: int, fold: int):
     """True for the rows kept out of training: CRC-32 of the id's text, modulo ``folds``, equals ``fold``."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
