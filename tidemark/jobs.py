@@ -2,7 +2,8 @@
 
 ``root`` is the folder that holds the raw sources as ``<table>.parquet``. Each
 job reads what it needs, applies the documented default parameters, and returns
-a lazy DataFrame. Jobs that store tables write below ``session.warehouse(spark)``.
+a DataFrame. Jobs that store tables, the orders and subscriptions reports among them, write
+below ``session.warehouse(spark)`` and return what is stored; the others only read.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tidemark.plans import orders as _orders
 from tidemark.plans import quality as _q
 from tidemark.plans import subscriptions as _subs
 from tidemark.session import warehouse as _warehouse
+from tidemark.sources.sinks import read_table_version as _read_table_version
+from tidemark.sources.sinks import replace_table as _replace_table
 from tidemark.sources.tables import Sources
 
 # Example identifier used when a single-identifier job is run without one: the
@@ -32,25 +35,25 @@ EXAMPLE_WINDOW = (_dt.date(2025, 1, 1), _dt.date(2025, 12, 31))
 
 
 def orders_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every service order with its offering, customer and site, numbered in time per product instance."""
-    return _orders.orders_report(Sources(spark, root))
+    """Replace the stored orders report: every service order with its offering, customer and site, numbered in time per product instance."""
+    return _replaced(spark, root, "orders", _orders.orders_report(Sources(spark, root)))
 
 
 def orders_report_for_instance(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID) -> DataFrame:
-    """The order history of one product instance, numbered as in the full report; none for a NULL id."""
+    """Store the order history of one product instance, numbered as in the full report; none for a NULL id."""
     report = _orders.orders_report(Sources(spark, root), instance_id=instance_id)
-    return report if instance_id is not None else report.limit(0)
+    return _replaced(spark, root, "orders-of-instance", report if instance_id is not None else report.limit(0))
 
 
 def subscriptions_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every subscriber instance with its lookups and overlapping version history, flagged and numbered."""
-    return _subs.subscriptions_report(Sources(spark, root))
+    """Replace the stored subscriptions report: every subscriber instance with its lookups and overlapping version history, flagged and numbered."""
+    return _replaced(spark, root, "subscriptions", _subs.subscriptions_report(Sources(spark, root)))
 
 
 def subscriptions_report_for_instance(spark: SparkSession, root: str, sdp_instance_id: str = EXAMPLE_ID) -> DataFrame:
-    """The subscription history of the instances with one primary id (no fallback), numbered on its own; none for a NULL id."""
+    """Store the subscription history of the instances with one primary id (no fallback), numbered on its own; none for a NULL id."""
     report = _subs.subscriptions_report(Sources(spark, root), sdp_instance_id=sdp_instance_id)
-    return report if sdp_instance_id is not None else report.limit(0)
+    return _replaced(spark, root, "subscriptions-of-instance", report if sdp_instance_id is not None else report.limit(0))
 
 
 def legacy_report(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID) -> DataFrame:
@@ -338,6 +341,13 @@ def output_root(spark: SparkSession, root: str, job: str) -> str:
     return f"{_warehouse(spark)}/tidemark/{job}/{base}-{tag}"
 
 
+def _replaced(spark: SparkSession, root: str, name: str, report: DataFrame) -> DataFrame:
+    """Store ``report`` in place of the one before, all-or-nothing, and read it back."""
+    path = f"{output_root(spark, root, 'reports')}/{name}"
+    _replace_table(report, path)
+    return _read_table_version(spark, path)
+
+
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the stored orders and subscriptions reports, each replaced all-or-nothing."""
     return _maint.refresh_reports(Sources(spark, root), output_root(spark, root, "reports"))

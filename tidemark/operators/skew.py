@@ -30,6 +30,8 @@ class Tuning:
     rows_per_task: a key or group with more rows than this is split.
     max_salts: upper bound on the pieces one hot key is split into.
     max_hot_keys: upper bound on the hot keys handled by salting (the broadcast bound).
+        Unless set, both grow with the shuffle partitions to at least four times their number. Of n keys the
+        smallest has at most an n-th of all rows, so what is left unsplit is below a quarter of an even partition.
     sample_per_split: sampled rows per split when choosing split points.
     """
 
@@ -43,11 +45,11 @@ class Tuning:
         def get(name: str, default: int) -> int:
             return int(spark.conf.get(f"{CONF_PREFIX}.skew.{name}", str(default)))
 
-        d = Tuning()
+        d, even = Tuning(), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         return Tuning(
             rows_per_task=get("rowsPerTask", d.rows_per_task),
-            max_salts=get("maxSalts", d.max_salts),
-            max_hot_keys=get("maxHotKeys", d.max_hot_keys),
+            max_salts=get("maxSalts", max(d.max_salts, even)),
+            max_hot_keys=get("maxHotKeys", max(d.max_hot_keys, even)),
             sample_per_split=get("samplePerSplit", d.sample_per_split),
         )
 

@@ -25,6 +25,8 @@ from tidemark.plans.subscriptions import K
 from tidemark.sources.tables import HISTORY_TABLES, Sources
 
 FROM, TO = "related_from_dttm", "related_to_dttm"
+# Ends from here on stand for versions that have not ended.
+OPEN = dt.datetime(9999, 1, 1)
 FIRST_YEAR, LAST_YEAR = 2015, 2026
 MONTHS = (LAST_YEAR - FIRST_YEAR + 1) * 12
 WORDS = (MONTHS + 63) // 64
@@ -120,19 +122,26 @@ def monthly_active_instances(src: Sources) -> DataFrame:
 def plan_mix_by_month(src: Sources) -> DataFrame:
     """Per subscription plan and month, the instances with a product version of that plan in force.
 
-    Same months and inclusive rule as ``monthly_active_instances``. Rows without a
+    Same inclusive rule as ``monthly_active_instances``. The months run from the earliest to the latest
+    bound in the table; an end in the year 9999 means open and adds no months. Rows without a
     plan or an instance count nowhere; only (plan, month) pairs with at least one
-    instance appear. Masks are OR-ed per (plan, instance), then each set bit is a
-    month row counted with a map-side-combined aggregate, so a plan held by most
-    instances costs a few rows per task.
+    instance appear. A version becomes one row for each year it is in force, with a bit per month. The bits are
+    OR-ed per (plan, instance, year), then each set bit is a month row counted with a
+    map-side-combined aggregate, so a plan held by most instances costs a few rows per task.
     """
     plan = "subscription_plan_name"
-    p = src.cols("product_version", plan, K, FROM, TO)
-    per = _masks(p, [plan, K], "_a", where=F.col(plan).isNotNull() & F.col(K).isNotNull())
-    words = ", ".join(f"_a{w}" for w in range(WORDS))
-    months = F.expr(f"filter(sequence(0, {MONTHS - 1}), m -> (shiftright(array({words})[m div 64], m % 64) & 1L) = 1L)")
-    counts = per.select(plan, F.explode(months).alias("idx")).groupBy(plan, "idx").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(plan, _month_date(F.col("idx")).alias("month"), F.col("n").cast("long").alias("active_instances"))
+    p = src.cols("product_version", plan, K, FROM, TO).where(F.col(plan).isNotNull() & F.col(K).isNotNull())
+    first, last = _active_month_range(F.col(FROM), F.col(TO))
+    closed = [F.when(F.col(c) < F.lit(OPEN), F.col(c)) for c in (FROM, TO)]
+    final = p.agg(F.max(_month_index(F.greatest(*closed)))).first()[0]
+    ranges = p.select(plan, K, first.alias("first"), F.least(last, F.lit(final).cast("int")).alias("last")).where("first <= last")
+    year = lambda month: F.floor(F.col(month) / 12).cast("int")
+    years = ranges.select("*", F.explode(F.sequence(year("first"), year("last"))).alias("year"))
+    bits = F.expr("shiftleft(1, least(last - 12 * year, 11) + 1) - shiftleft(1, greatest(first - 12 * year, 0))")
+    per = years.groupBy(plan, K, "year").agg(F.bit_or(bits).alias("bits"))
+    months = F.expr("filter(sequence(0, 11), m -> (shiftright(bits, m) & 1) = 1)")
+    counts = per.select(plan, "year", F.explode(months).alias("m")).groupBy(plan, "year", "m").agg(F.count(F.lit(1)).alias("active_instances"))
+    return counts.select(plan, F.make_date(F.col("year") + FIRST_YEAR, F.col("m") + 1, F.lit(1)).alias("month"), "active_instances")
 
 
 def approx_monthly_active_identities(src: Sources) -> DataFrame:
@@ -297,11 +306,10 @@ def approx_distinct_identities_per_account(src: Sources, tuning: Tuning | None =
 
 def approx_version_duration_quantiles(src: Sources, accuracy: int = 1_000_000) -> DataFrame:
     """Estimated median and 90th percentile of version lengths in days, per history table."""
-    limit = dt.datetime(9999, 1, 1)
     parts = []
     for name, table in HISTORY_TABLES.items():
-        v = src.cols(table, FROM, TO).where(F.col(FROM).isNotNull() & F.col(TO).isNotNull() & (F.col(TO) < F.lit(limit)))
-        micros = F.abs(F.unix_micros(F.col(TO).cast("timestamp")) - F.unix_micros(F.col(FROM).cast("timestamp")))
+        v = src.cols(table, FROM, TO).where(F.col(FROM).isNotNull() & F.col(TO).isNotNull() & (F.col(TO) < F.lit(OPEN)))
+        micros = F.abs(F.expr(f"({TO} - {FROM}) div interval '0.000001' second"))
         d = v.select((micros / F.lit(86_400_000_000.0)).alias("_d"))
         parts.append(d.agg(
             F.count(F.lit(1)).alias("rows_used"),

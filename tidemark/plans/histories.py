@@ -254,10 +254,9 @@ def versions_after_disconnect(src: Sources, tuning: Tuning | None = None) -> Dat
         return right("disconnect_dttm") < left(FROM)
 
     j = enrich(rows, disc, K, ["disconnect_dttm"], how="inner", condition=after, hot=hot, tuning=tuning)
-    micros = F.unix_micros(F.col(FROM).cast("timestamp")) - F.unix_micros(F.col("disconnect_dttm").cast("timestamp"))
     return j.select(
         "history", K, "component_id", FROM, "disconnect_dttm",
-        F.floor(micros / F.lit(86_400_000_000)).cast("long").alias("days_after"),
+        F.expr(f"({FROM} - disconnect_dttm) div interval '1' day").alias("days_after"),
     )
 
 
