@@ -91,6 +91,66 @@ def test_repeated_passage_stays_once(documents):
     assert all(found[k].text == texts[k] and found[k].lines_removed == 0 for k in range(6, len(texts)))
 
 
+@pytest.mark.parametrize("n_sentences", [1, 2, 3, 5])
+def test_fifty_shared_words_are_found_anywhere(documents, n_sentences):
+    rng = random.Random(n_sentences)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 8)))
+    some = lambda n: [word() for _ in range(n)]
+    rows, expected = [], {}
+    for k in range(40):
+        passage = some(50)
+        for end in range(50 // n_sentences - 1, 49, 50 // n_sentences):
+            passage[end] += "."
+        for copy in range(2):
+            before, after = some(rng.randint(0, 40)), some(rng.randint(1, 40))
+            rows.append((2 * k + copy, " ".join([*before, *passage, *after])))
+            expected[2 * k + copy] = " ".join([*before, *(() if copy else passage), *after])
+    found = line_dedup.remove_repeated_lines(documents(rows)).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+    assert all((r.lines_removed > 0) == (r.doc_id % 2 == 1) for r in found)
+
+
+def test_repeated_words_equal_brute_force(documents):
+    """Passages of any length that share parts with several others, and runs of equal words."""
+    rng = random.Random(11)
+    pool = ["w" + str(k) for k in range(400)]
+    source = [rng.choice(pool) for _ in range(300)]
+    texts = []
+    for _ in range(60):
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(280)
+            words += rng.choice([source[at : at + rng.randint(5, 70)], [rng.choice(pool) for _ in range(rng.randint(1, 30))], ["same"] * rng.randint(1, 80)])
+        texts.append(" ".join(words))
+    size, first, expected = line_dedup.PASSAGE, {}, {}
+    for k, text in enumerate(texts):
+        words = text.split()
+        gone = set()
+        for i in range(max(1, len(words) - size + 1) if len(text) >= line_dedup.MIN_CHARS else 0):
+            doc, at = first.setdefault(tuple(words[i : i + size]), (k, i))
+            if doc != k or i >= at + size:
+                gone |= set(range(i, i + size))
+        expected[k] = [w for i, w in enumerate(words) if i not in gone]
+    found = line_dedup.remove_repeated_lines(documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.text.split() for r in found} == expected
+
+
+def test_passage_that_begins_with_equal_lines_goes_as_a_whole(documents):
+    rng = random.Random(4)
+    passage = "Item.\n" * 9 + "\n".join(sentences(rng, 8)) + "\n"
+    own = ["\n".join(sentences(rng, 4)) + "\n" for _ in range(4)]
+    texts = [own[0] + passage + own[1], own[2] + passage + own[3]]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(list(enumerate(texts)))).collect()}
+    assert found == {0: texts[0], 1: own[2] + own[3]}
+
+
+def test_short_passages_of_whole_lines(documents):
+    head = "All of the words above are new.\nNone of them is old.\n"
+    texts = [head + "One text goes on here.", "Before it there is a line.\n" + head + "Another one.", "Yes.\nNo.\nMaybe so, who can tell it today?", "Yes.\nNo.\nThis is another end of the same beginning."]
+    found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_repeated_lines(documents(list(enumerate(texts)))).collect()}
+    assert found == {0: (texts[0], 0), 1: ("Before it there is a line.\nAnother one.", 2), 2: (texts[2], 0), 3: (texts[3], 0)}
+
+
 def test_repeated_lines_of_odd_rows(documents, odd_rows):
     found = line_dedup.remove_repeated_lines(documents(odd_rows))
     assert found.count() == len(odd_rows) and found.where("text is null").count() == 1
