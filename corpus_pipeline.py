@@ -38,8 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     """Keep the first document of each group of near duplicates."""
     found = jaccard_join.near_duplicates(docs)
     # Documents without words are in no group; each distinct one stays.
-    group = F.coalesce("component_id", "class_id")
-    first = found.groupBy(group.alias("g"), F.when(F.col("class_id").isNull(), F.col("text_key")).alias("t")).agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    own = [F.when(F.col("class_id").isNull(), F.col(c)).alias(f"own_{c}") for c in ("doc_id", "text_key")]
+    first = found.groupBy("component_class", *own).agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")).distinct()
     kept = docs.withColumn("_text", F.xxhash64("text")).join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")))
     return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)

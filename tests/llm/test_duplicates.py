@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import decontamination, fingerprints, jaccard_join, line_dedup
 
 
@@ -51,6 +52,14 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == components(texts, 4, 85)
 
 
+def test_groups_with_missing_or_repeated_ids_keep_one_each(spark, documents):
+    rng = random.Random(6)
+    a, b, c = (" ".join(sentences(rng, 12)) for _ in range(3))
+    rows = [(1, a), (2, a + " end"), (1, b), (3, b + " end"), (None, c), (None, c + " end"), (4, ""), (5, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "").collect()
+    assert len(kept) == 5 and {(r.doc_id, r.text) for r in kept} > {(1, a), (1, b), (4, ""), (5, "")}
+
+
 @pytest.mark.parametrize("block", [4, 30])
 def test_one_large_group_of_changed_copies(documents, monkeypatch, block):
     """Copies with so many changed words that most are like the original alone, or like none."""

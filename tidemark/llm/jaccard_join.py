@@ -200,7 +200,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Two documents are linked if their sets' intersection is at least ``percent`` hundredths
     of the union. Returns ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``,
-    ``class_id`` (equal sets have the same one) and ``component_id``.
+    ``class_id`` (equal sets have the same one), ``component_id``, and ``component_class``: one of the component's
+    classes, which tells components apart even where ids are missing or repeated.
     """
 
     def start():
@@ -227,10 +228,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # The smallest id of each component, for the classes that are linked with others.
     ids = classes.select("class_id", "id")
     smallest = linked_classes.join(ids, "class_id").groupBy("component").agg(F.min("id").alias("component_id"))
-    found = linked_classes.join(smallest, "component").select("class_id", "component_id")
-    by_class = ids.join(found, "class_id", "left").select("class_id", F.coalesce("component_id", "id").alias("component_id"))
+    found = linked_classes.join(smallest, "component").select("class_id", "component_id", "component")
+    by_class = ids.join(found, "class_id", "left").select("class_id", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component", "class_id").alias("component_class"))
     return members.drop("keys", "near", "common").join(by_class, "class_id", "left").select(
-        "doc_id", "text_key", "n_shingles", "class_id", F.when(F.col("class_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "text_key", "n_shingles", "class_id", F.when(F.col("class_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "component_class"
     )
 
 
