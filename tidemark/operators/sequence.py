@@ -32,10 +32,12 @@ A plain window puts every row of a partition key into one task. Here:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.materialize import materialize
 from tidemark.operators.skew import Tuning, has_rows, hot_keys
 
 
@@ -193,3 +195,19 @@ def change_sequence(
     ).withColumn("_start", F.col("_end") - F.col("_copies") + 1)
     out = numbered.withColumn(name, F.explode(F.sequence(F.col("_start"), F.col("_end"))))
     return out.select(*cols, F.col(name).cast("long").alias(name))
+
+
+def numbered_overall(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` (bigint): each row's 1-based position among all rows in ``order_by`` order.
+
+    Rows are range-partitioned on the order, numbered inside their partition, and moved on by the rows of the
+    partitions before. Only one total per partition reaches the driver. Rows that tie take any order.
+    """
+    placed = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # the id holds the partition in its upper bits and the row's place in it in the lower 33
+    placed = materialize(placed.withColumn("_at", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    totals = sorted(placed.groupBy(part.alias("_part")).count().collect())
+    before = list(accumulate((n for _, n in totals), initial=0))
+    starts = df.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(totals, before, strict=False)], "_part bigint, _before bigint")
+    return placed.join(starts, part == F.col("_part")).select(*df.columns, (F.col("_before") + place + 1).alias(name))
