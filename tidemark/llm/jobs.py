@@ -1,7 +1,7 @@
 """One entry point per corpus job: ``job(spark, root) -> DataFrame``.
 
 ``root`` is the folder that holds ``documents.parquet`` and, where a job needs them,
-``labels.parquet`` and ``benchmark.parquet``. Vocabulary files come from the folder in
+``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``. Vocabulary files come from the folder in
 the environment variable TOKENIZER_DIR.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, decontamination, fingerprints, jaccard_join, katz, line_dedup, personal_data, quality, token_counts, toxicity
+from tidemark.llm import bpe, decontamination, fingerprints, jaccard_join, katz, line_dedup, near_vectors, personal_data, quality, resampling, token_counts, toxicity, whitening
 from tidemark.llm.texts import read_documents
 
 
@@ -62,3 +62,19 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a model of the corpus."""
     return katz.score_texts(read_documents(spark, root))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings linked by a cosine of at least 0.95, and the smallest id they lead to."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and which documents are drawn by it."""
+    found = resampling.resample(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four strongest components of each embedding, scaled to a variance of one."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
