@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tidemark.sources.tables import ALL_TABLES, SCHEMAS, Sources, declared_schema
+from tidemark.sources.tables import SCHEMAS, Sources, declared_schema
 
 
 def day(n):
@@ -17,5 +17,5 @@ def table(spark, name, rows: list[dict]):
 
 
 def sources(spark, **tables: list[dict]) -> Sources:
-    frames = {t: table(spark, t, tables.get(t, [])) for t in ALL_TABLES}
+    frames = {t: table(spark, t, tables.get(t, [])) for t in SCHEMAS}
     return Sources(spark, None, frames)

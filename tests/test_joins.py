@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import enrich, interval_join
-from tidemark.operators.skew import Tuning, hot_keys, salted_join
+from tidemark.operators.skew import Tuning, hot_keys, hot_pairs, salted_join
 
 
 def _data(spark):
@@ -64,3 +64,25 @@ def test_salted_semi_and_anti_joins_equal_plain(spark):
             cond = l["k"].eqNullSafe(keys["rk"]) if null_safe else l["k"] == keys["rk"]
             exp = l.join(keys, cond, how)
             assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, exp.collect())), (how, null_safe)
+
+
+def test_the_side_with_more_rows_of_a_key_is_dealt_out(spark):
+    few = spark.createDataFrame([("h", 1), ("h", 2), ("x", 3), (None, 4)], "k string, v int")
+    many = spark.createDataFrame([("h", k) for k in range(2000)] + [("x", 1), ("x", 1), (None, 2)], "rk string, w int")
+    for left, right, on in ((few, many, ("k", "rk")), (many, few, ("rk", "k"))):
+        for how in ("inner", "left"):
+            got, want = salted_join(left, right, [on], how), left.join(right, left[on[0]] == right[on[1]], how)
+            assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, want.collect())), (on, how)
+    hot = hot_pairs(spark.createDataFrame([("h", 1, 2000), ("y", 2000, 0), ("z", 300, 300)], "k string, l int, r int"), ["k"], "l", "r", Tuning.of(spark))
+    assert {r["k"]: (r["_salts"], r["_right_salts"]) for r in hot.collect()} == {"h": (1, 8), "y": (8, 1), "z": (3, 3)}
+
+
+def test_left_rows_without_a_key_are_spread(spark):
+    left = spark.createDataFrame([(None, k) for k in range(4000)], "k string, v int")
+    right = spark.createDataFrame([(str(k), k) for k in range(4000)], "rk string, w int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = salted_join(left.hint("merge"), right, [("k", "rk")], "left").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(n for _, n in tasks) == 4000 and max(n for _, n in tasks) < 1500

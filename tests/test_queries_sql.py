@@ -13,7 +13,7 @@ import pytest
 
 from tidemark import jobs
 from tidemark.plans.sql import statement
-from tidemark.sources.tables import ALL_TABLES, table_path
+from tidemark.sources.tables import SCHEMAS, table_path
 
 NAMES = sorted(p.name[:-4] for p in resources.files("tidemark.plans.sql").iterdir() if p.name.endswith(".sql"))
 
@@ -26,7 +26,7 @@ def _norm(row):
 def odd(data_dir):
     root = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
     con = duckdb.connect()
-    for t in ALL_TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(root, t)}')")
     return root, con
 

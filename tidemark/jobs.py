@@ -45,6 +45,16 @@ def orders_report_for_instance(spark: SparkSession, root: str, instance_id: str
     return _replaced(spark, root, "orders-of-instance", report if instance_id is not None else report.limit(0))
 
 
+def orders_with_sims(spark: SparkSession, root: str) -> DataFrame:
+    """The order history with one row per SIM card, giving the SIM's specification."""
+    return _orders.orders_with_sims(Sources(spark, root))
+
+
+def orders_with_sim_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The order history with one row per SIM card and the minimum subscription period of its specification."""
+    return _orders.orders_with_sim_terms(Sources(spark, root))
+
+
 def subscriptions_report(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored subscriptions report: every subscriber instance with its lookups and overlapping version history, flagged and numbered."""
     return _replaced(spark, root, "subscriptions", _subs.subscriptions_report(Sources(spark, root)))

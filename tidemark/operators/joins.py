@@ -4,8 +4,8 @@
 as an inner or left join: repeated lookup keys multiply rows, NULL keys never
 match, and a left join keeps unmatched rows with NULLs. ``interval_join`` does
 the same with a period-overlap predicate on top of the equality keys. Spark plans
-it as an equi-join with a cheap residual test, never a nested loop. Both joins
-split the hot keys of the driving side (see ``operators.skew``).
+it as an equi-join with a cheap residual test, never a nested loop. Lookups
+split the hot keys of the driving side (see ``operators.skew``); period joins cut the time of keys that are hot on either side (see ``operators.intervals``).
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.periods import overlaps
-from tidemark.operators.skew import Tuning, salted_join
+from tidemark.operators.intervals import sliced_interval_join
+from tidemark.operators.skew import Tuning, has_rows, hot_keys, salted_join
 
 
 def _pairs(on: str | Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
@@ -87,10 +89,20 @@ def interval_join(
     overlapping version. ``anchor`` names the left row's period columns, and
     ``period`` the history's. The anchor period is never narrowed.
     """
-    a_from, a_to = anchor
-    p_from, p_to = period
+    tuning = tuning or Tuning.of(df.sparkSession)
+    pairs = _pairs(on)
+    if hot is None:
+        sides = df.select(*[F.col(lk) for lk, _ in pairs]).union(history.select(*[F.col(rk) for _, rk in pairs]))
+        hot = hot_keys(sides, [lk for lk, _ in pairs], tuning)
+    if has_rows(hot):
+        if not isinstance(columns, Mapping):
+            columns = {c: c for c in columns}
+        needed = dict.fromkeys([rk for _, rk in pairs] + list(period) + list(columns.values()))
+        right = history.select(*[F.col(c).alias(f"_r_{c}") for c in needed])
+        joined = sliced_interval_join(df, right, [(lk, f"_r_{rk}") for lk, rk in pairs], anchor, (f"_r_{period[0]}", f"_r_{period[1]}"), how, inclusive, hot, tuning)
+        return joined.select(*df.columns, *[F.col(f"_r_{src}").alias(out) for out, src in columns.items()])
 
     def cond(left, right):
-        return overlaps(left(a_from), left(a_to), right(p_from), right(p_to), inclusive)
+        return overlaps(left(anchor[0]), left(anchor[1]), right(period[0]), right(period[1]), inclusive)
 
     return enrich(df, history, on, columns, how=how, condition=cond, hot=hot, tuning=tuning)

@@ -11,22 +11,17 @@ still tie are identical, and which copy takes which number does not matter.
 ``running_aggregate`` is the general form: running sums and maxima of columns
 over each group in sort order, inclusive or exclusive of the current row.
 
-A plain window puts every row of a partition key into one task. Here:
-
-1. (numbering) Exact copies are collapsed into one row with a count, with the
-   count combined map-side. However many copies a row has, only one row per map
-   task crosses the shuffle. A copy count above ``rows_per_task`` is cut into
-   chunks, which take part in the ordering like separate rows.
-2. Groups above ``rows_per_task`` rows (at most ``max_hot_keys`` of them, a
-   bounded broadcast) are cut into ranges of their sort key. The split points
-   come from a weighted sample, as Spark's range partitioner chooses its bounds.
-   A row's range is the number of split points at or below its key, which is
-   monotone in the key. Each (group, range) is windowed on its own task.
-3. Each range's running value is combined with the totals (sum or max) of the
-   group's earlier ranges, a bounded table that is broadcast. The totals come
-   from the rows themselves, so the result does not depend on how good the split
-   points were. The sample only affects balance.
-4. (numbering) The copies are expanded again, each chunk inside its own range's task.
+A plain window puts every row of a partition key into one task. Here, groups above ``rows_per_task`` rows (at most
+``max_hot_keys`` of them, a bounded table) are split:
+
+1. Their rows are range-partitioned on the group and its sort key, so each partition holds a range of
+   few groups, and a group as many ranges as it needs. The partition is stored with the rows, so that later
+   steps and reruns see the same ranges.
+2. Each (group, range) is windowed on its own.
+3. Each range's running value is combined with the totals (sum or max) of the group's earlier ranges. There is
+   one total per range, and no sort key ever reaches the driver or all tasks.
+
+All other groups take the plain window.
 """
 
 from __future__ import annotations
@@ -38,15 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.materialize import materialize
-from tidemark.operators.skew import Tuning, has_rows, hot_keys
-
-
-def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
+from tidemark.operators.skew import Tuning, has_rows, hot_keys, null_safe_on, tag_hot
 
 
 def running_aggregate(
@@ -54,99 +41,51 @@ def running_aggregate(
     by: Sequence[str],
     sort_cols: Sequence[str],
     aggs: Sequence[tuple[str, str, str, bool]],
-    weight: str | None = None,
     tuning: Tuning | None = None,
     hot: DataFrame | None = None,
-    seed: int = 17,
 ) -> DataFrame:
     """Add running aggregates over each ``by`` group in ``sort_cols`` order (asc, NULLs first).
 
     ``aggs`` holds ``(output, column, kind, inclusive)`` with ``kind`` ``"sum"`` or
     ``"max"``. ``inclusive`` says whether the current row counts. Rows that tie
     on every sort column are taken in an arbitrary order, so make ``sort_cols``
-    total where that matters. ``weight`` names a column used to weight the split
-    points (default: each row counts once). ``hot`` is the hot-group table
-    (``hot_keys`` output over ``by``), computed from ``df`` when omitted.
+    total where that matters. ``hot`` is the hot-group table (``hot_keys`` output over ``by``), computed from ``df`` when omitted.
     """
-    by = list(by)
-    sort_cols = list(sort_cols)
     tuning = tuning or Tuning.of(df.sparkSession)
-    cols = df.columns
+    by, cols = list(by), df.columns
     if hot is None:
-        hot = hot_keys(df, by, tuning, weight=F.col(weight) if weight else None)
+        hot = hot_keys(df, by, tuning)
     order = [F.col(c).asc_nulls_first() for c in sort_cols]
-    if not has_rows(hot):
-        # no group needs splitting: one window per group
-        win = Window.partitionBy(*by).orderBy(*order)
-        incl = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        excl = win.rowsBetween(Window.unboundedPreceding, -1)
+
+    def windowed(rows: DataFrame, group: list[str]) -> DataFrame:
+        win = Window.partitionBy(*group).orderBy(*order)
         outs = []
         for out, col, kind, inclusive in aggs:
-            v = (F.sum if kind == "sum" else F.max)(col).over(incl if inclusive else excl)
+            v = (F.sum if kind == "sum" else F.max)(col).over(win.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
             outs.append((F.coalesce(v, F.lit(0)) if kind == "sum" else v).alias(out))
-        return df.select(*cols, *outs)
-    hk = hot.select(*[F.col(b).alias(f"_hk_{b}") for b in by], "_hot_rows", "_salts")
+        return rows.select(*rows.columns, *outs)
 
-    key = F.struct(*[F.col(c) for c in sort_cols])
-    tagged = df.join(F.broadcast(hk), _null_safe(df, hk, [(b, f"_hk_{b}") for b in by]), "left").drop(
-        *[f"_hk_{b}" for b in by]
-    )
-    w = F.col(weight) if weight else F.lit(1)
-    # inclusion probability proportional to the row's weight; about sample_per_split rows per range
-    prob = w * F.col("_salts") * F.lit(tuning.sample_per_split) / F.col("_hot_rows")
-    sample = tagged.where(F.col("_salts").isNotNull() & (F.rand(seed) < prob)).select(*by, "_salts", key.alias("_k"))
-    bounds = sample.groupBy(*by).agg(F.sort_array(F.collect_list("_k")).alias("_s"), F.first("_salts").alias("_b"))
-    bounds = bounds.where(F.size("_s") > 0).select(
-        *[F.col(b).alias(f"_bk_{b}") for b in by],
-        F.expr("transform(sequence(1, _b - 1), i -> _s[cast(floor(i * size(_s) / _b) as int)])").alias("_bounds"),
-    )
-    bucketed = (
-        tagged.withColumn("_is_hot", F.col("_salts").isNotNull())
-        .drop("_hot_rows", "_salts")
-        .join(F.broadcast(bounds), _null_safe(tagged, bounds, [(b, f"_bk_{b}") for b in by]), "left")
-        .drop(*[f"_bk_{b}" for b in by])
-        .withColumn(
-            "_bucket",
-            F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(F.size(F.filter("_bounds", lambda x: x <= key))),
-        )
-        .drop("_bounds")
-    )
-
-    win = Window.partitionBy(*by, "_bucket").orderBy(*order)
-    incl = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    excl = win.rowsBetween(Window.unboundedPreceding, -1)
-    windowed = bucketed.withColumns({
-        f"_loc_{out}": (F.sum if kind == "sum" else F.max)(col).over(incl if inclusive else excl)
-        for out, col, kind, inclusive in aggs
-    })
-
-    # totals of each range of a hot group, and the combined totals of the ranges before it
-    tot_exprs = []
-    for out, col, kind, _ in aggs:
-        tot_exprs.append((F.sum(col) if kind == "sum" else F.max(col)).alias(f"_t_{out}"))
-    totals = bucketed.where("_is_hot").groupBy(*by, "_bucket").agg(*tot_exprs)
-    ranges = hot.select(*by, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_bucket"))
-    per_range = ranges.join(
-        totals, _null_safe(ranges, totals, [(b, b) for b in by]) & (ranges["_bucket"] == totals["_bucket"]), "left"
-    ).select(*[ranges[b] for b in by], ranges["_bucket"], *[totals[f"_t_{o}"] for o, _, _, _ in aggs])
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    off_cols = []
-    for out, _, kind, _ in aggs:
-        fn = F.sum if kind == "sum" else F.max
-        off_cols.append(fn(f"_t_{out}").over(before).alias(f"_off_{out}"))
-    offsets = per_range.select(
-        *[F.col(b).alias(f"_ok_{b}") for b in by], F.col("_bucket").alias("_ok_bucket"), *off_cols
+    if not has_rows(hot):
+        return windowed(df, by)
+    tagged = tag_hot(df, by, hot)
+    plain = windowed(tagged.where("_salts is null").drop("_salts"), by)
+    split = tagged.where("_salts is not null").drop("_salts").repartitionByRange(*[F.col(b).asc_nulls_first() for b in by], *order)
+    split = materialize(split.withColumn("_range", F.spark_partition_id()))
+
+    totals = split.groupBy(*by, "_range").agg(*[(F.sum if kind == "sum" else F.max)(col).alias(f"_t_{out}") for out, col, kind, _ in aggs])
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        *[F.col(b).alias(f"_b_{b}") for b in by],
+        F.col("_range").alias("_b_range"),
+        *[(F.sum if kind == "sum" else F.max)(f"_t_{out}").over(earlier).alias(f"_before_{out}") for out, _, kind, _ in aggs],
     )
-    cond = (windowed["_bucket"] == offsets["_ok_bucket"]) & _null_safe(windowed, offsets, [(b, f"_ok_{b}") for b in by])
-    joined = windowed.join(F.broadcast(offsets), cond, "left")
+    ranges = windowed(split, [*by, "_range"])
+    joined = ranges.join(before, (F.col("_range") == F.col("_b_range")) & null_safe_on(ranges, before, [(b, f"_b_{b}") for b in by]), "left")
     outs = []
     for out, _, kind, _ in aggs:
-        loc, off = F.col(f"_loc_{out}"), F.col(f"_off_{out}")
-        if kind == "sum":
-            outs.append((F.coalesce(loc, F.lit(0)) + F.coalesce(off, F.lit(0))).alias(out))
-        else:
-            outs.append(F.greatest(loc, off).alias(out))
-    return joined.select(*cols, *outs)
+        own, rest = F.col(out), F.col(f"_before_{out}")
+        outs.append((own + F.coalesce(rest, F.lit(0)) if kind == "sum" else F.greatest(own, rest)).alias(out))
+    return plain.unionByName(joined.select(*cols, *outs))
 
 
 def change_sequence(
@@ -156,7 +95,6 @@ def change_sequence(
     name: str = "change_order",
     tuning: Tuning | None = None,
     hot: DataFrame | None = None,
-    seed: int = 17,
 ) -> DataFrame:
     """Add ``name`` (bigint): each row's 1-based position within its ``by`` group.
 
@@ -164,37 +102,19 @@ def change_sequence(
     ``by`` columns), for instance computed from a cheaper source. Any table gives
     correct numbers; it only decides which groups are split.
     """
-    by = list(by)
-    order_by = list(order_by)
+    by, order_by, cols = list(by), list(order_by), df.columns
     tuning = tuning or Tuning.of(df.sparkSession)
-    cols = df.columns
     rest = [c for c in cols if c not in by and c not in order_by]
-    C = tuning.rows_per_task
     if hot is None:
         hot = hot_keys(df, by, tuning)
     if not has_rows(hot):
-        # every group fits one task, copies included: a plain window, one shuffle
+        # every group fits one task: a plain window, one shuffle
         w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in order_by + rest])
         return df.select(*cols, F.row_number().over(w).cast("long").alias(name))
-
-    # collapse exact copies; cut very large copy counts into chunks
-    dist = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    chunked = dist.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / F.lit(C)).cast("long")))
-    ).withColumn("_copies", F.least(F.lit(C).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(C)))
-    chunked = chunked.drop("_n")
-    numbered = running_aggregate(
-        chunked,
-        by,
-        order_by + rest + ["_chunk"],
-        [("_end", "_copies", "sum", True)],
-        weight="_copies",
-        tuning=tuning,
-        hot=hot,
-        seed=seed,
-    ).withColumn("_start", F.col("_end") - F.col("_copies") + 1)
-    out = numbered.withColumn(name, F.explode(F.sequence(F.col("_start"), F.col("_end"))))
-    return out.select(*cols, F.col(name).cast("long").alias(name))
+    # copies of a row take any order among themselves; a random last key lets them be split like other rows
+    counted = df.withColumns({"_one": F.lit(1).cast("long"), "_tie": F.rand(17)})
+    numbered = running_aggregate(counted, by, [*order_by, *rest, "_tie"], [(name, "_one", "sum", True)], tuning=tuning, hot=hot)
+    return numbered.select(*cols, name)
 
 
 def numbered_overall(df: DataFrame, order_by: Sequence[Column], name: str = "position") -> DataFrame:

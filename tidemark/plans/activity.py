@@ -162,9 +162,9 @@ def active_service_periods(src: Sources, tuning: Tuning | None = None) -> DataFr
     p = src.cols("product_version", K, FROM, TO).where(F.col(FROM).isNotNull() & F.col(TO).isNotNull())
     v = p.select(K, F.least(F.col(FROM), F.col(TO)).alias("_lo"), F.greatest(F.col(FROM), F.col(TO)).alias("_hi"))
     v = v.groupBy(K, "_lo", "_hi").agg(F.count(F.lit(1)).alias("_n"))
-    run = running_aggregate(v, [K], ["_lo", "_hi"], [("_prev_hi", "_hi", "max", False)], weight="_n", tuning=tuning)
+    run = running_aggregate(v, [K], ["_lo", "_hi"], [("_prev_hi", "_hi", "max", False)], tuning=tuning)
     run = run.withColumn("_open", F.when(F.col("_prev_hi").isNull() | (F.col("_lo") > F.col("_prev_hi")), 1).otherwise(0))
-    pieces = running_aggregate(run, [K], ["_lo", "_hi"], [("_piece", "_open", "sum", True)], weight="_n", tuning=tuning)
+    pieces = running_aggregate(run, [K], ["_lo", "_hi"], [("_piece", "_open", "sum", True)], tuning=tuning)
     return pieces.groupBy(K, "_piece").agg(
         F.min("_lo").alias("period_start"), F.max("_hi").alias("period_end"), F.sum("_n").cast("long").alias("version_count")
     ).drop("_piece")

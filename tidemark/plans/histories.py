@@ -49,7 +49,7 @@ def version_pairs(src: Sources, other: str, inclusive: bool, by_component: bool,
     has_component = other != "terminal"
     ocols = ([] if by_component or not has_component else ["component_id"]) + OTHER_COLUMNS[other]
     x = src.cols(table, *(keys if by_component else [K]), *([c for c in ocols if c not in keys]), FROM, TO, "is_current_record")
-    hot = hot_keys(src.cols("product_version", K), [K], tuning)
+    hot = hot_keys(src.cols("product_version", K).union(src.cols(table, K)), [K], tuning)
     mapping = {}
     for c in ocols:
         mapping[f"{other}_component_id" if c == "component_id" else c] = c
@@ -103,12 +103,11 @@ def product_expansion(src: Sources, tuning: Tuning | None = None) -> DataFrame:
     """Each instance with every one of its product versions (NULL-filled when it has none)."""
     tuning = tuning or Tuning.of(src.spark)
     inst = src.cols("subscriber_instance", K)
-    hot = hot_keys(src.cols("product_version", K), [K], tuning)
     cols = {c: c for c in ["component_id", "component_name", "subscription_plan_name", "subscription_end_date",
                            "recommitment_start_date", "recommitment_end_date"]}
     cols["product_related_from_dttm"] = FROM
     cols["product_related_to_dttm"] = TO
-    return enrich(inst, src.cols("product_version", K, *set(cols.values())), K, cols, how="left", hot=hot, tuning=tuning)
+    return enrich(inst, src.cols("product_version", K, *set(cols.values())), K, cols, how="left", tuning=tuning)
 
 
 PROFILE_COLUMNS = [
@@ -190,7 +189,7 @@ def version_chain_overlaps(src: Sources, tuning: Tuning | None = None) -> DataFr
         pos.select(*chain, F.col("_lo").alias("_at"), F.lit(1).alias("_kind"), F.lit(0).alias("_ends"))
     )
     events = events.groupBy(*chain, "_at", "_kind").agg(F.sum("_ends").alias("_ends"), F.count(F.lit(1)).alias("_n"))
-    run = running_aggregate(events, chain, ["_at", "_kind"], [("_ended", "_ends", "sum", True)], weight="_n", tuning=tuning)
+    run = running_aggregate(events, chain, ["_at", "_kind"], [("_ended", "_ends", "sum", True)], tuning=tuning)
     per_chain = run.where(F.col("_kind") == 1).groupBy(*chain).agg(
         F.sum(F.col("_n")).alias("_m"), F.sum(F.col("_ended") * F.col("_n")).alias("_apart")
     )

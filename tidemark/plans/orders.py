@@ -14,21 +14,27 @@ order table, before any fan-out), rank the lookup combinations of each instance
 (on the small lookup side), and after one join a row's number is
 ``(order_rank - 1) * f + combo_rank``. That is the row number under the order
 ``(order_date, order columns, lookup columns)``. No window runs over the
-fanned-out rows. The join is salted for product instances that hold many orders.
+fanned-out rows. One aggregate counts each instance's rows in every table, which gives the factor ``f`` and tells
+where joins multiply rows. Instances with many rows, in whichever table, are split there (see ``operators.skew``).
 Among equal order dates the remaining order columns decide, then the lookup
 columns, with NULLs first, so reruns give the same rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, mul
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import change_sequence
-from tidemark.operators.skew import Tuning, hot_keys, salted_join
+from tidemark.operators.skew import Tuning, hot_keys, hot_pairs, salted_join
 from tidemark.sources.tables import Sources
 
 KEY = "product_instance_id"
+SPECIFICATION = "product_specification_id"
+TERM = "minimum_subscription_period"
 ORDER_COLUMNS = ["product_instance_id", "sigma_order_number", "order_type", "order_subtype", "order_date"]
 ORDER_SORT = ["order_date", "sigma_order_number", "order_type", "order_subtype"]
 LOOKUP_COLUMNS = ["product_offering_id", "secondary_flag", "customer_division", "customer_folder", "remote_site_id"]
@@ -47,49 +53,29 @@ REPORT_COLUMNS = [
 ]
 
 
-def lookup_combinations(
-    offering: DataFrame,
-    customer: DataFrame,
-    site: DataFrame,
-    site_columns: list[str] | None = None,
-    sims: DataFrame | None = None,
-    terms: DataFrame | None = None,
-) -> DataFrame:
-    """Per product instance, every combination of its offering, customer and site rows.
+def lookup_counts(orders: DataFrame, lookups: list[DataFrame]) -> DataFrame:
+    """Rows per product instance: ``_orders``, and ``_n0``, ``_n1``, ... of the lookups, in one aggregate."""
+    tagged = [df.select(KEY, F.lit(i).alias("_table")) for i, df in enumerate([orders, *(df.where(F.col(KEY).isNotNull()) for df in lookups)])]
+    names = ["_orders", *(f"_n{i}" for i in range(len(lookups)))]
+    return reduce(DataFrame.union, tagged).groupBy(KEY).agg(*[F.count_if(F.col("_table") == i).alias(n) for i, n in enumerate(names)])
+
+
+def lookup_combinations(counts: DataFrame, lookups: list[DataFrame], tuning: Tuning) -> DataFrame:
+    """Per product instance, every combination of its rows in the lookups.
 
-    A side without rows contributes one NULL row, as a chain of left joins would
-    (keys with no lookup row at all get no combination: their orders stay
-    NULL-filled). ``sims`` (``product_specification_id`` per instance) adds one
-    side more, and ``terms`` then adds ``minimum_subscription_period`` by instance
-    and specification. Adds ``_f`` (combinations of the key) and ``_combo_rank``.
+    A lookup without rows contributes one NULL row, as a chain of left joins would
+    (instances with no lookup row at all get no combination: their orders stay
+    NULL-filled). Adds ``_combo_rank`` and ``_f`` (combinations of the instance).
     """
-    site_columns = site_columns or ["remote_site_id"]
-    o = offering.select(F.col(KEY).alias("_ko"), "product_offering_id", "secondary_flag")
-    c = customer.select(F.col(KEY).alias("_kc"), "customer_division", "customer_folder")
-    s = site.select(F.col(KEY).alias("_ks"), *site_columns)
-    oc = o.join(c, o["_ko"] == c["_kc"], "full").select(F.coalesce("_ko", "_kc").alias("_koc"), *o.columns[1:], *c.columns[1:])
-    combos = oc.join(s, oc["_koc"] == s["_ks"], "full").select(
-        F.coalesce("_koc", "_ks").alias(KEY), *oc.columns[1:], *s.columns[1:]
-    )
-    lookup_cols = ["product_offering_id", "secondary_flag", "customer_division", "customer_folder"] + site_columns
-    if sims is not None:
-        m = sims.select(F.col(KEY).alias("_km"), "product_specification_id")
-        combos = combos.join(m, combos[KEY] == m["_km"], "full").select(
-            F.coalesce(KEY, "_km").alias(KEY), *lookup_cols, "product_specification_id"
-        )
-        lookup_cols = lookup_cols + ["product_specification_id"]
-        if terms is not None:
-            t = terms.select(F.col(KEY).alias("_kt"), F.col("product_specification_id").alias("_st"), "minimum_subscription_period")
-            combos = combos.join(
-                t, (combos[KEY] == t["_kt"]) & (combos["product_specification_id"] == t["_st"]), "left"
-            ).drop("_kt", "_st")
-            lookup_cols = lookup_cols + ["minimum_subscription_period"]
-    combos = combos.where(F.col(KEY).isNotNull())
-    tuning = Tuning.of(combos.sparkSession)
-    hot = hot_keys(combos, [KEY], tuning)
-    ranked = change_sequence(combos, [KEY], lookup_cols, name="_combo_rank", tuning=tuning, hot=hot)
-    sizes = combos.groupBy(F.col(KEY).alias("_kf")).agg(F.count(F.lit(1)).alias("_f"))
-    return salted_join(ranked, sizes, [(KEY, "_kf")], "left", hot=hot, tuning=tuning).drop("_kf")
+    combos, so_far = counts.where(" + ".join(f"_n{i}" for i in range(len(lookups))) + " > 0").select(KEY), F.lit(1.0)
+    for i, lookup in enumerate(lookups):
+        hot = hot_pairs(counts.withColumn("_so_far", so_far), [KEY], "_so_far", f"_n{i}", tuning)
+        combos = salted_join(combos, lookup.withColumnRenamed(KEY, "_k"), [(KEY, "_k")], "left", hot=hot, tuning=tuning).drop("_k")
+        so_far = so_far * F.greatest(F.col(f"_n{i}"), F.lit(1))
+    sizes = counts.select(F.col(KEY).alias("_k"), so_far.cast("long").alias("_f"))
+    hot = hot_pairs(counts.withColumn("_all", so_far), [KEY], "_all", "_orders", tuning).drop("_right_salts")
+    ranked = change_sequence(combos, [KEY], combos.columns[1:], name="_combo_rank", tuning=tuning, hot=hot)
+    return salted_join(ranked, sizes, [(KEY, "_k")], "left", hot=hot, tuning=tuning).drop("_k")
 
 
 def number_orders(orders: DataFrame, hot: DataFrame | None = None) -> DataFrame:
@@ -98,29 +84,28 @@ def number_orders(orders: DataFrame, hot: DataFrame | None = None) -> DataFrame:
 
 
 def orders_with_lookups(
-    src: Sources, orders: DataFrame, site_columns: list[str] | None = None, tuning: Tuning | None = None,
-    keys: DataFrame | None = None, sims: DataFrame | None = None, terms: DataFrame | None = None,
+    src: Sources, orders: DataFrame, tuning: Tuning | None = None, keys: DataFrame | None = None, more: list[DataFrame] | None = None
 ) -> DataFrame:
     """Numbered order rows joined to their lookup combinations (all helper columns kept).
 
-    ``keys`` (column ``_only_k``) restricts the lookups to those product instances.
+    ``keys`` (column ``_only_k``) restricts the lookups to those product instances. ``more`` holds further lookups by
+    ``product_instance_id``.
     """
     tuning = tuning or Tuning.of(orders.sparkSession)
-    hot = hot_keys(orders, [KEY], tuning)
-    ranked = number_orders(orders, hot=hot)
-
-    def only(df: DataFrame) -> DataFrame:
-        return df if keys is None else df.join(keys, df[KEY] == keys["_only_k"], "left_semi")
-
-    combos = lookup_combinations(
-        only(src.cols("offering_instance", KEY, "product_offering_id", "secondary_flag")),
-        only(src.cols("package_customer", KEY, "customer_division", "customer_folder")),
-        only(src.cols("package_site", KEY, *(site_columns or ["remote_site_id"]))),
-        site_columns,
-        sims=None if sims is None else only(sims),
-        terms=None if terms is None else only(terms),
-    )
-    right = combos.withColumnRenamed(KEY, "_kl")
+    lookups = [
+        src.cols("offering_instance", KEY, "product_offering_id", "secondary_flag"),
+        src.cols("package_customer", KEY, "customer_division", "customer_folder"),
+        src.cols("package_site", KEY, "remote_site_id"),
+        *(more or []),
+    ]
+    if keys is not None:
+        lookups = [df.join(keys, df[KEY] == keys["_only_k"], "left_semi") for df in lookups]
+    counts = lookup_counts(orders, lookups)
+    every = reduce(mul, [F.greatest(F.col(f"_n{i}"), F.lit(1)).cast("double") for i in range(len(lookups))])
+    ranked = number_orders(orders, hot=hot_keys(orders, [KEY], tuning))
+    right = lookup_combinations(counts, lookups, tuning).withColumnRenamed(KEY, "_kl")
+    known = F.when(reduce(add, [F.col(f"_n{i}") for i in range(len(lookups))]) > 0, every).otherwise(0)
+    hot = hot_pairs(counts.withColumn("_f", known), [KEY], "_orders", "_f", tuning)
     joined = salted_join(ranked, right, [(KEY, "_kl")], "left", hot=hot, tuning=tuning)
     return joined.withColumn(
         "change_order",
@@ -151,23 +136,28 @@ def orders_report(src: Sources, instance_id: str | None = None, tuning: Tuning |
     )
 
 
-def orders_with_sims(src: Sources, package_sim: DataFrame, tuning: Tuning | None = None) -> DataFrame:
+def _with_sims(src: Sources, sims: DataFrame, added: list[str], tuning: Tuning | None) -> DataFrame:
+    out = orders_with_lookups(src, src.cols("service_orders", *ORDER_COLUMNS), tuning=tuning, more=[sims.select(KEY, *added)])
+    return out.select(KEY, "sigma_order_number", "order_type", F.col("order_subtype").alias("modify_order_type"),
+                      "order_date", *LOOKUP_COLUMNS, *added, "change_order")
+
+
+def orders_with_sims(src: Sources, tuning: Tuning | None = None) -> DataFrame:
     """Order report variant with one row per SIM card of the product instance.
 
     The SIM's ``product_specification_id`` is reported (NULL when the instance has
     no SIM), in place of the site's. Numbering follows the report rule over the
     SIM rows.
     """
-    orders = src.cols("service_orders", *ORDER_COLUMNS)
-    out = orders_with_lookups(src, orders, tuning=tuning, sims=package_sim)
-    return out.select(KEY, "sigma_order_number", "order_type", F.col("order_subtype").alias("modify_order_type"),
-                      "order_date", *LOOKUP_COLUMNS, "product_specification_id", "change_order")
+    return _with_sims(src, src.cols("package_sim", KEY, SPECIFICATION), [SPECIFICATION], tuning)
 
 
-def orders_with_sim_terms(src: Sources, package_sim: DataFrame, package_product: DataFrame, tuning: Tuning | None = None) -> DataFrame:
-    """After the SIM step, add ``minimum_subscription_period`` by instance and specification."""
-    orders = src.cols("service_orders", *ORDER_COLUMNS)
-    out = orders_with_lookups(src, orders, tuning=tuning, sims=package_sim, terms=package_product)
-    return out.select(KEY, "sigma_order_number", "order_type", F.col("order_subtype").alias("modify_order_type"),
-                      "order_date", *LOOKUP_COLUMNS, "product_specification_id", "minimum_subscription_period",
-                      "change_order")
+def orders_with_sim_terms(src: Sources, tuning: Tuning | None = None) -> DataFrame:
+    """The variant with SIM cards, and each one's ``minimum_subscription_period`` by instance and specification.
+
+    A specification with several terms repeats the SIM; one without any leaves the period NULL.
+    """
+    sims = src.cols("package_sim", KEY, SPECIFICATION)
+    terms = src.cols("package_product", KEY, SPECIFICATION, TERM).select(F.col(KEY).alias("_k"), F.col(SPECIFICATION).alias("_s"), TERM)
+    priced = salted_join(sims, terms, [(KEY, "_k"), (SPECIFICATION, "_s")], "left", tuning=tuning)
+    return _with_sims(src, priced, [SPECIFICATION, TERM], tuning)

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw sources and a reader that binds them by name.
+"""Declared schemas of the raw sources and a reader that binds them by name.
 
 Every report selects named columns from its sources before joining, so a new
 source column never changes a report. Reading goes through ``read_table``,
@@ -109,6 +109,15 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
         ("product_specification_id", _S),
         ("remote_site_id", _S),
     ],
+    "package_sim": [
+        ("product_instance_id", _S),
+        ("product_specification_id", _S),
+    ],
+    "package_product": [
+        ("product_instance_id", _S),
+        ("product_specification_id", _S),
+        ("minimum_subscription_period", _L),
+    ],
 }
 
 SUBSCRIBER_TABLES = (
@@ -122,6 +131,7 @@ SUBSCRIBER_TABLES = (
     "terminal_version",
 )
 ORDER_TABLES = ("service_orders", "offering_instance", "package_customer", "package_site")
+# The tables behind the two reports. Those of SIM cards and terms serve variants and term checks only.
 ALL_TABLES = ORDER_TABLES + SUBSCRIBER_TABLES
 
 # Join key of each looked-up table; a row whose key is NULL can never match.
