@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, decontamination, jaccard_join, line_dedup, quality
-from tidemark.llm.texts import read_documents
+from tidemark.llm.texts import read_documents, stored
 from tidemark.operators.materialize import ensure_checkpoint_dir
 
 
@@ -30,7 +30,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
-    left = line_dedup.remove_repeated_lines(docs)
+    # Stored first: a filter on the shortened texts would work them out once more for each use.
+    left = stored(line_dedup.remove_repeated_lines(docs))
     return left.where((F.col("lines_removed") == 0) | (F.trim("text") != "")).drop("lines_removed")
 
 
