@@ -10,6 +10,9 @@ warehouse folder (see ``session.warehouse``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tidemark.session import checkpoint_dir, warehouse
@@ -25,6 +28,22 @@ def ensure_checkpoint_dir(spark) -> str:
     return d
 
 
+@contextmanager
+def shuffles_freed(spark) -> Iterator[None]:
+    """Queries run inside remove their shuffle files as they end, not when the session next collects garbage.
+
+    For queries whose result is stored: nothing reads their shuffles again. A long job then needs disk for one step at a time.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_freed(df.sparkSession):
+        return df.checkpoint(eager=True)
