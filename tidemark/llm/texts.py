@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.materialize import ensure_checkpoint_dir
+from tidemark.operators.materialize import ensure_checkpoint_dir, shuffles_freed
 
 # Splits a text into the pieces that byte-level BPE merges within: contractions,
 # words, numbers and signs with the blank before them, and runs of white space.
@@ -28,7 +28,8 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """The rows, written once to the cluster's shared folder and read from there."""
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/corpus-rows-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
