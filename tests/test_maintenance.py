@@ -11,7 +11,7 @@ from small import day, sources
 from tidemark.plans import maintenance
 from tidemark.plans.orders import orders_report
 from tidemark.plans.subscriptions import subscriptions_report
-from tidemark.sources.sinks import VersionedTable
+from tidemark.sources.sinks import StoredTable
 
 
 def rows(df):
@@ -46,7 +46,7 @@ def test_orders_incremental_equals_full_rebuild(spark, scratch):
     path = f"{scratch}/orders"
     out = maintenance.orders_report_incremental(prev, cur, path)
     assert rows(out) == rows(orders_report(cur))
-    table = VersionedTable(spark, path)
+    table = StoredTable(spark, path)
     seq = table.current()["seq"]
     # untouched instance C keeps its stored rows; a second run with no change commits nothing
     maintenance.orders_report_incremental(cur, cur, path)
@@ -72,7 +72,7 @@ def test_refresh_and_staging(spark, scratch):
     assert summary["subscriptions"][1] == 29
     # a rerun gives the same stored rows
     maintenance.refresh_reports(src, f"{scratch}/r")
-    assert rows(VersionedTable(spark, f"{scratch}/r/orders").read()) == rows(orders_report(src))
+    assert rows(StoredTable(spark, f"{scratch}/r/orders").read()) == rows(orders_report(src))
 
 
 def test_a_failed_report_leaves_the_other_rebuilt(spark, scratch, monkeypatch):
@@ -83,7 +83,7 @@ def test_a_failed_report_leaves_the_other_rebuilt(spark, scratch, monkeypatch):
     with pytest.raises(ExceptionGroup) as raised:
         maintenance.refresh_reports(order_case(spark, True), f"{scratch}/one")
     assert [str(e) for e in raised.value.exceptions] == ["no orders today"]
-    assert len(VersionedTable(spark, f"{scratch}/one/subscriptions").read().columns) == 29
+    assert len(StoredTable(spark, f"{scratch}/one/subscriptions").read().columns) == 29
 
 
 def test_snapshot_diff_counts_copies(spark):

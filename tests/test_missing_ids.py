@@ -8,7 +8,7 @@ import pytest
 
 from tidemark import jobs
 from tidemark.plans.maintenance import changed_keys
-from tidemark.sources.sinks import VersionedTable
+from tidemark.sources.sinks import StoredTable
 
 
 @pytest.mark.parametrize("job", [jobs.orders_report_for_instance, jobs.subscriptions_report_for_instance])
@@ -19,10 +19,10 @@ def test_no_rows_without_a_known_id(spark, data_dir, job, instance):
 
 def test_reports_replace_the_stored_ones(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    table = VersionedTable(spark, f"{jobs.output_root(spark, root, 'reports')}/orders")
-    before = table.current()["seq"] if table.exists() else 0
+    table = StoredTable(spark, f"{jobs.output_root(spark, root, 'reports')}/orders")
+    before = int(table.current()["seq"]) if table.exists() else 0
     report = jobs.orders_report(spark, root)
-    assert table.current()["seq"] == before + 1
+    assert int(table.current()["seq"]) == before + 1
     assert sorted(map(str, table.read().collect())) == sorted(map(str, report.collect())) != []
 
 

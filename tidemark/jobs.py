@@ -22,7 +22,6 @@ from tidemark.plans import orders as _orders
 from tidemark.plans import quality as _q
 from tidemark.plans import subscriptions as _subs
 from tidemark.session import warehouse as _warehouse
-from tidemark.sources.sinks import read_table_version as _read_table_version
 from tidemark.sources.sinks import replace_table as _replace_table
 from tidemark.sources.tables import Sources
 
@@ -353,9 +352,7 @@ def output_root(spark: SparkSession, root: str, job: str) -> str:
 
 def _replaced(spark: SparkSession, root: str, name: str, report: DataFrame) -> DataFrame:
     """Store ``report`` in place of the one before, all-or-nothing, and read it back."""
-    path = f"{output_root(spark, root, 'reports')}/{name}"
-    _replace_table(report, path)
-    return _read_table_version(spark, path)
+    return _replace_table(report, f"{output_root(spark, root, 'reports')}/{name}")
 
 
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:

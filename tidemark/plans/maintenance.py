@@ -1,7 +1,7 @@
 """Jobs that store tables: report refresh, staged loads, coherent samples, incremental merges.
 
-Every stored table is a ``VersionedTable``: a refresh writes a new version and
-commits it in one step, so a failed or stopped run leaves the previous version
+Every stored table is a ``StoredTable``: a refresh writes a new table and
+points a view at it in one step, so a failed or stopped run leaves the previous version
 readable, and a rerun reaches the same content. Incremental refreshes find the
 keys whose inputs changed by comparing per-key fingerprints (row count and two
 independent sums of row hashes, combined map-side), recompute only those keys,
@@ -20,7 +20,7 @@ from tidemark.operators.materialize import materialize
 from tidemark.operators.skew import Tuning, hot_keys, salted_join
 from tidemark.plans import orders as _orders
 from tidemark.plans import subscriptions as _subs
-from tidemark.sources.sinks import VersionedTable
+from tidemark.sources.sinks import StoredTable
 from tidemark.sources.tables import (
     ALL_TABLES,
     LOOKUP_KEYS,
@@ -53,7 +53,7 @@ def refresh_reports(src: Sources, root: str) -> DataFrame:
     spark = src.spark
     out, failed = [], []
     for name, build in (("orders", _orders.orders_report), ("subscriptions", _subs.subscriptions_report)):
-        table = VersionedTable(spark, f"{root}/{name}")
+        table = StoredTable(spark, f"{root}/{name}")
         try:
             table.replace(build(src))
         except Exception as error:
@@ -85,9 +85,9 @@ def source_snapshot_load(spark: SparkSession, raw_root: str, staging_root: str)
             staged, aside = df, df.where(F.lit(False))
         else:
             staged, aside = df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
-        st = VersionedTable(spark, f"{staging_root}/staged/{t}")
+        st = StoredTable(spark, f"{staging_root}/staged/{t}")
         st.replace(staged)
-        at = VersionedTable(spark, f"{staging_root}/set_aside/{t}")
+        at = StoredTable(spark, f"{staging_root}/set_aside/{t}")
         at.replace(aside.select(F.lit(t).alias("table_name"), *df.columns))
         n_staged, n_aside = st.read().count(), at.read().count()
         out.append((t, n_staged + n_aside, n_staged, n_aside))
@@ -96,7 +96,7 @@ def source_snapshot_load(spark: SparkSession, raw_root: str, staging_root: str)
 
 def staged_sources(spark: SparkSession, staging_root: str) -> Sources:
     """The staged tables, as sources for the reports."""
-    return Sources(spark, None, {t: VersionedTable(spark, f"{staging_root}/staged/{t}").read() for t in ALL_TABLES})
+    return Sources(spark, None, {t: StoredTable(spark, f"{staging_root}/staged/{t}").read() for t in ALL_TABLES})
 
 
 # --------------------------------------------------------------------------- coherent sample
@@ -128,7 +128,7 @@ def consistent_instance_sample(src: Sources, fraction: float, out_root: str, acc
     kept["site_master"] = sm.join(sites, sm["cmd_site_id"] == sites["_s"], "left_semi")
     out = []
     for t in SUBSCRIBER_TABLES:
-        vt = VersionedTable(spark, f"{out_root}/{t}")
+        vt = StoredTable(spark, f"{out_root}/{t}")
         vt.replace(kept[t])
         out.append((t, vt.read().count()))
     return _summary(spark, out, "table_name string, rows_kept bigint")
@@ -158,8 +158,8 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return j.where(~(seen_both & same)).select(F.coalesce(a["_fk"], b["_fk"]).alias("_ck"))
 
 
-def _merge(table: VersionedTable, key: str, changed: DataFrame, recomputed: DataFrame, **info) -> dict | None:
-    """Replace the rows of changed keys in one commit; returns the commit, or None when nothing changed."""
+def _merge(table: StoredTable, key: str, changed: DataFrame, recomputed: DataFrame, **info) -> int | None:
+    """Replace the rows of changed keys in one commit; returns the version's number, or None when nothing changed."""
     if changed.limit(1).count() == 0:
         return None
     current = table.read()
@@ -178,7 +178,7 @@ def orders_report_incremental(previous: Sources, current: Sources, table_path_:
     Returns the stored report.
     """
     spark = current.spark
-    table = VersionedTable(spark, table_path_)
+    table = StoredTable(spark, table_path_)
     if not table.exists():
         table.replace(_orders.orders_report(previous))
     parts = []
@@ -224,7 +224,7 @@ def subscriptions_report_incremental(previous: Sources, current: Sources, table_
     in one commit. Returns the stored report.
     """
     spark = current.spark
-    table = VersionedTable(spark, table_path_)
+    table = StoredTable(spark, table_path_)
     if not table.exists():
         table.replace(_subs.subscriptions_report(previous))
     changed = materialize(affected_instances(previous, current))
@@ -257,5 +257,5 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def report_snapshot_diff(table_path_: str, spark: SparkSession, older_seq: int, newer_seq: int | None = None) -> DataFrame:
     """Change log between two committed versions of a stored report (by commit sequence)."""
-    t = VersionedTable(spark, table_path_)
+    t = StoredTable(spark, table_path_)
     return snapshot_diff(t.read_version(older_seq), t.read_version(newer_seq) if newer_seq else t.read())
