@@ -19,7 +19,7 @@ NAMES = sorted(p.name[:-4] for p in resources.files("tidemark.plans.sql").iterdi
 
 
 def _norm(row):
-    return tuple(round(x, 9) if isinstance(x, float) else x for x in row)
+    return tuple(round(x, 9) if isinstance(x, float) else tuple(x) if isinstance(x, list) else x for x in row)
 
 
 @pytest.fixture(scope="module")

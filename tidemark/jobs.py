@@ -20,7 +20,9 @@ from tidemark.plans import maintenance as _maint
 from tidemark.plans import order_views as _ov
 from tidemark.plans import orders as _orders
 from tidemark.plans import quality as _q
+from tidemark.plans import repair as _repair
 from tidemark.plans import subscriptions as _subs
+from tidemark.plans import timelines as _lines
 from tidemark.session import warehouse as _warehouse
 from tidemark.sources.sinks import replace_table as _replace_table
 from tidemark.sources.tables import Sources
@@ -337,11 +339,47 @@ def gx_instances_per_account(spark: SparkSession, root: str) -> DataFrame:
     return _q.gx_instances_per_account(Sources(spark, root))
 
 
+def missing_from_legacy_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per instance, the first requirement of the legacy report that keeps it out."""
+    return _q.missing_from_legacy_report(Sources(spark, root))
+
+
 def legacy_vs_subscriptions_diff(spark: SparkSession, root: str, instance_id: str = EXAMPLE_ID) -> DataFrame:
     """For one resolved id, version combinations one report returns more often than the other."""
     return _q.legacy_vs_subscriptions_diff(Sources(spark, root), instance_id)
 
 
+# ---------------------------------------------------------------- timelines and terms
+def order_fulfilment(spark: SparkSession, root: str) -> DataFrame:
+    """For every order, the first change of its subscription that follows it, and the days it took."""
+    return _lines.order_fulfilment(Sources(spark, root))
+
+
+def configuration_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per instance, successive periods with one unchanging set of plans, identities, devices and terminals."""
+    return _lines.configuration_timeline(Sources(spark, root))
+
+
+def simultaneous_use(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which one identity or terminal is in force under several instances."""
+    return _lines.simultaneous_use(Sources(spark, root))
+
+
+def identity_churn_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and month, network identities first seen and last seen."""
+    return _lines.identity_churn_by_account(Sources(spark, root))
+
+
+def minimum_term_status(spark: SparkSession, root: str) -> DataFrame:
+    """When each instance's minimum subscription period ends, and the days owed at disconnection."""
+    return _lines.minimum_term_status(Sources(spark, root))
+
+
+def customer_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer folder of the orders with the subscription customer it shares most product instances with."""
+    return _lines.customer_crosswalk(Sources(spark, root))
+
+
 # ---------------------------------------------------------------- stored tables
 def output_root(spark: SparkSession, root: str, job: str) -> str:
     """Where a job stores its tables for a given input folder: below the shared warehouse."""
@@ -365,6 +403,11 @@ def source_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     return _maint.source_snapshot_load(spark, root, output_root(spark, root, "staging"))
 
 
+def repair_version_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Store the four version histories with one version per chain at any moment, and what was set aside."""
+    return _repair.repair_version_histories(Sources(spark, root), output_root(spark, root, "repaired"))
+
+
 def consistent_instance_sample(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
     """Store a fraction of the instances with all their rows in every table."""
     return _maint.consistent_instance_sample(Sources(spark, root), fraction, output_root(spark, root, f"sample-{fraction}"))
