@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,25 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def stored_for_now(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` whose rows are removed at the end of the block. What is read from them must be stored by then."""
+    folder = f"{ensure_checkpoint_dir(spark)}/corpus-steps-{uuid.uuid4().hex}"
+    steps = count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(steps)}"
+        with shuffles_freed(spark):
+            df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield store
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def held_out(key: str, folds: int, fold: int):
     """True for the rows kept out of training: CRC-32 of the id's text, modulo ``folds``, equals ``fold``."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
