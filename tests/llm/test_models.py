@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -81,6 +82,23 @@ def test_further_spans(documents):
     assert found == ["card:6:22,card:23:39", "iban:11:38", "", "token:9:37", "phone:5:17", ""]
 
 
+def test_context_reaches_over_other_matches_and_tokens_may_be_long(documents):
+    token = "a1B2" * 300  # made up
+    texts = ["phone: 017 555 7713, 018 555 7714", f"secret {token}"]
+    found = [r.spans for r in personal_data.personal_data_digests(documents(list(enumerate(texts)))).orderBy("doc_id").collect()]
+    assert found == ["phone:7:19,phone:21:33", f"token:7:{7 + len(token)}"]
+
+
+def test_tables_of_figures_take_time_in_proportion(documents):
+    """Made-up figures, and more addresses than are listed in one block."""
+    text = "".join(f"{k} 12 34.5, " for k in range(60_000)) + "".join(f"u{k}@x.org " for k in range(1_000))
+    began = time.monotonic()
+    row = personal_data.personal_data_digests(documents([(1, text)])).first()
+    assert time.monotonic() - began < 60
+    spans = [f"{kind}:{a}:{b}" for kind, a, b in plain_spans(text)]
+    assert row.n_email == 1_000 and row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+
+
 def test_language_model_equals_plain_counting(documents):
     rng = random.Random(9)
     texts = [" ".join(rng.choice(WORDS[: rng.randint(2, 12)]) for _ in range(rng.randint(0, 40))) for _ in range(120)] + [None, "Unheard words of"]

@@ -20,6 +20,8 @@ A NULL or empty text has no spans. Repeated rows give repeated results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 GROUPED_CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
 LOCAL_PHONE = r"(?<![0-9+.)-])\(?[0-9]{2,5}\)?[\x20/-][0-9]{3,4}[\x20-][0-9]{3,4}(?![0-9])"
-TOKEN = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,512}+(?![A-Za-z0-9_-])"
+TOKEN = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+(?![A-Za-z0-9_-])"
 
 # Words that, shortly before a span, speak for its kind.
 CONTEXT = {
@@ -40,6 +42,8 @@ CONTEXT = {
     "token": r"(?i)token|secret|passw|api.?key|bearer|credential",
 }
 CONTEXT_CHARS = 30
+# Matches that are listed together.
+BLOCK = 256
 
 
 def digits(value: Column) -> Column:
@@ -65,21 +69,34 @@ def between(value: Column, low: int, high: int) -> Column:
     return F.length(value).between(low, high)
 
 
-def located(text: Column, pattern: str, context: bool = False) -> Column:
-    """The matches of a pattern as structs: ``value``, ``start`` and ``end`` in code points, and the text ``before`` it."""
+def located(text: Column, pattern: str, valid: Callable[[Column], Column] = lambda value: F.lit(True), context: bool = False) -> Column:
+    """The valid matches of a pattern as structs: ``value``, ``start`` and ``end`` in code points, and the text shortly ``before`` it.
+
+    Matches are checked before they are listed, and listed in blocks: adding one to a list copies
+    the list, so a single long one would cost the square of its length.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<value:string,start:int,end:int,before:string>>")
+    span_type = "struct<value:string,start:int,end:int,before:string>"
+    none, no_blocks = F.array().cast(f"array<{span_type}>"), F.array().cast(f"array<array<{span_type}>>")
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT_CHARS)) if context else F.lit("")
 
     def step(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        before = F.right(pair["gap"], F.lit(CONTEXT_CHARS)) if context else F.lit("")
+        before = last(done["tail"], pair["gap"])
         span = F.struct(pair["value"].alias("value"), start.alias("start"), end.alias("end"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        full = F.size(done["open"]) >= BLOCK
+        return F.struct(
+            end.alias("at"),
+            last(done["tail"], pair["gap"], pair["value"]).alias("tail"),
+            F.when(full, F.concat(done["blocks"], F.array(done["open"]))).otherwise(done["blocks"]).alias("blocks"),
+            F.when(valid(pair["value"]), F.concat(F.when(full, none).otherwise(done["open"]), F.array(span))).when(full, none).otherwise(done["open"]).alias("open"),
+        )
 
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("value")), lambda p: p["value"].isNotNull())
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), no_blocks.alias("blocks"), none.alias("open"))
+    spans = F.aggregate(pairs, start, step, lambda done: F.flatten(F.concat(done["blocks"], F.array(done["open"]))))
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
 
 
@@ -103,15 +120,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     phone, iban, token.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    n_digits = lambda value, low, high: between(digits(value), low, high)
+    # Part of a number that begins with a country code.
+    continued = lambda s: F.regexp_like(s["before"], F.lit(r"\+[0-9\x20().-]*$"))
     found = docs.select(
         "doc_id",
         located(text, EMAIL).alias("email"),
-        F.filter(located(text, IP), lambda s: F.forall(F.split(s["value"], r"\."), _octet)).alias("ip"),
-        located(text, CARD, context=True).alias("digit_runs"),
-        F.filter(located(text, PHONE, context=True), lambda s: between(digits(s["value"]), 9, 15)).alias("phone"),
-        F.filter(located(text, IBAN, context=True), lambda s: mod97(s["value"])).alias("iban"),
-        F.filter(located(text, LOCAL_PHONE, context=True), lambda s: ~F.regexp_like(s["before"], F.lit(r"\+[0-9\x20().-]*$"))).alias("local_phone"),
-        F.filter(located(text, TOKEN, context=True), lambda s: F.regexp_like(s["value"], F.lit("[0-9]")) & F.regexp_like(s["value"], F.lit("[A-Za-z]"))).alias("token"),
+        located(text, IP, lambda value: F.forall(F.split(value, r"\."), _octet)).alias("ip"),
+        located(text, CARD, lambda value: F.length(digits(value)) >= 13, context=True).alias("digit_runs"),
+        located(text, PHONE, lambda value: n_digits(value, 9, 15), context=True).alias("phone"),
+        located(text, IBAN, mod97, context=True).alias("iban"),
+        F.filter(located(text, LOCAL_PHONE, context=True), lambda s: ~continued(s)).alias("local_phone"),
+        located(text, TOKEN, lambda value: F.regexp_like(value, F.lit("[0-9]")) & F.regexp_like(value, F.lit("[A-Za-z]")), context=True).alias("token"),
     )
     is_card = lambda s: between(digits(s["value"]), 13, 19) & luhn(digits(s["value"]))
     within = lambda run: _scored(
