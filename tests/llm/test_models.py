@@ -43,6 +43,45 @@ def test_toxicity_of_held_out_rows(spark, documents):
     assert {r.score for r in toxicity.toxicity(docs, frame.where("toxic = 0")).collect()} == {0.0}
 
 
+def test_likelihood_of_a_text_equals_a_plain_kneser_ney_model():
+    """Each probability from its definition, over invented words."""
+    classes = [Counter({"stone": 3, "river": 2, "store": 1}), Counter({"zorg": 4, "stone": 1, "zorgs": 1})]
+    grams = lambda w, n: [("^" * (toxicity.ORDER - 1) + w + "$")[k + toxicity.ORDER - n : k + toxicity.ORDER] for k in range(len(w) + 1)]
+    distinct = lambda n: {g for words in classes for w in words for g in grams(w, n)}
+    counts = [Counter(), Counter()]
+    for label, words in enumerate(classes):
+        for w, n in words.items():
+            for g in grams(w, toxicity.ORDER):
+                counts[label][g] += n
+
+    def interpolated(g, table, below):
+        after = {h: n for h, n in table.items() if h[:-1] == g[:-1]}
+        if not after:
+            return below
+        return (max(after.get(g, 0) - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * len(after) * below) / sum(after.values())
+
+    def shared(g):
+        if not g:
+            return 1 / toxicity.LETTERS
+        return interpolated(g, Counter(h[1:] for h in distinct(len(g) + 1)), shared(g[1:]))
+
+    names = sorted(counts[0].keys() | counts[1].keys())
+    evidence = toxicity.Evidence(*toxicity.log_ratios(names, [counts[1][g] for g in names], [counts[0][g] for g in names]))
+    for text in ["stone", "Zorg the stones, zorg", "storm river"]:
+        words = re.findall(r"\w+", text.lower())
+        ratio = {w: sum(math.log(interpolated(g, counts[1], shared(g[1:])) / interpolated(g, counts[0], shared(g[1:]))) for g in grams(w, toxicity.ORDER)) for w in words}
+        whole, worst = evidence.text(text.encode())
+        assert math.isclose(whole, sum(ratio[w] for w in words) / sum(len(w) + 1 for w in words), abs_tol=1e-12)
+        assert math.isclose(worst, sum(sorted([*(ratio[w] / (len(w) + 1) for w in set(words)), 0, 0])[-2:]) / 2, abs_tol=1e-12)
+    assert evidence.text(b"") == (0.0, 0.0)
+
+
+def test_toxicity_of_odd_rows(spark, documents, odd_rows):
+    _, frame, _ = labelled(spark, documents, "toxic")
+    assert toxicity.toxicity(documents(odd_rows), frame).count() == len(odd_rows)
+    assert toxicity.toxicity(documents([]), frame).count() == 0
+
+
 def test_quality_of_held_out_rows(spark, documents):
     docs, frame, labels = labelled(spark, documents, "quality")
     check_held_out(quality.quality(docs, frame).collect(), labels, 3, 1)

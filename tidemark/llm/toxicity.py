@@ -6,13 +6,14 @@ its own class. Where those are rare, both fall back on the same shorter contexts
 weighted by continuation counts over both classes together: a word that neither
 class knows well gets almost the same likelihood from both and says nothing.
 
-A word's evidence is the difference of its two log-likelihoods divided by its length,
-and a document's is the mean of its two most toxic words, so a long document does not
-drown an insult and one odd word does not make one. A logistic curve, fitted on sampled documents that the counts left out,
-turns it into a probability.
+A document's evidence is the difference of its two log-likelihoods divided by its length, taken over all
+its words, and the same over its two most toxic words, so that a long document does not
+drown an insult. A logistic curve over both, fitted on sampled documents that the counts left out,
+turns them into a probability.
 
 The models learn from a bounded sample (``SAMPLE`` labelled documents). Every whole
 text is scored. A NULL or empty text has the evidence 0 of a word that says nothing.
+Rows that repeat an id or a text are scored one by one, and alike.
 Without labels of both classes every score is the share of toxic ones (0 without any).
 """
 
@@ -127,47 +128,51 @@ def log_ratios(groups: list[str], toxic: list[int], ordinary: list[int]) -> tupl
 
 
 class Evidence:
-    """The evidence of a text: the mean of the two largest length-normalised log-likelihood ratios of its distinct words."""
+    """Length-normalised log-likelihood ratios of a text: of all its words together, and the mean of its two most toxic ones."""
 
     def __init__(self, known: dict[str, float], contexts: dict[str, float]):
         self.known, self.contexts, self.words = known, contexts, {}
 
     def word(self, word: str) -> float:
+        """The log-likelihood ratio of a word's letters and its end."""
         total = 0.0
         for g in letter_groups(word):
             ratio = self.known.get(g)
             total += self.contexts.get(g[:-1], 0.0) if ratio is None else ratio
-        return total / (len(word) + 1)
+        return total
 
-    def text(self, text: bytes) -> float:
-        found = set(_WORD.findall(text.decode("utf-8", "replace").lower()))
+    def text(self, text: bytes) -> tuple[float, float]:
+        words = _WORD.findall(text.decode("utf-8", "replace").lower())
+        found = set(words)
         for word in found.difference(self.words):
             self.words[word] = self.word(word)
-        best = sum(nlargest(2, (*map(self.words.__getitem__, found), 0.0, 0.0))) / 2
+        whole = sum(map(self.words.__getitem__, words)) / max(1, sum(map(len, words)) + len(words))
+        worst = sum(nlargest(2, (*(self.words[w] / (len(w) + 1) for w in found), 0.0, 0.0))) / 2
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        return best
+        return whole, worst
 
 
-def fit_curve(evidence: np.ndarray, label: np.ndarray, ridge: float = 1e-4) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton's method; a fixed curve if only one class is there."""
+def fit_curve(evidence: np.ndarray, label: np.ndarray, ridge: float = 1e-4) -> list[float]:
+    """A logistic curve's slope for each column of evidence, and its offset, by Newton's method; a fixed curve if only one class is there."""
     if not len(label) or label.min() == label.max():
-        return 4.0, -4.0
-    x, beta = np.stack([evidence, np.ones(len(evidence))], axis=1), np.zeros(2)
+        return [0.0, 4.0, -4.0]
+    scale = np.append(np.maximum(evidence.std(0), 1e-9), 1.0)
+    x, beta = np.column_stack([evidence, np.ones(len(evidence))]) / scale, np.zeros(len(scale))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (p - label) / len(x) + ridge * beta
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + ridge * np.eye(2)
+        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + ridge * np.eye(len(scale))
         beta -= np.linalg.solve(curve, slope)
-    return float(beta[0]), float(beta[1])
+    return (beta / scale).tolist()
 
 
 def _evidence(docs: DataFrame, tables, keep: tuple[str, ...]) -> DataFrame:
     def start():
         e = Evidence(*tables.value)
-        return lambda texts: [pa.array([e.text(t) for t in texts], pa.float64())]
+        return lambda texts: [pa.array(x, pa.float64()) for x in zip(*map(e.text, texts), strict=True)]
 
-    return map_texts(docs, start, "evidence double", keep)
+    return map_texts(docs, start, "evidence double, worst_words double", keep)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, folds: int = 5, fold: int = 0) -> DataFrame:
@@ -178,9 +183,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, folds: in
     if sum(counts["toxic"]) and sum(counts["ordinary"]):
         tables = spark.sparkContext.broadcast(log_ratios(counts["letters"], counts["toxic"], counts["ordinary"]))
         seen = _evidence(chosen.where(F.col("part") < CURVE_PARTS), tables, ("label",)).toArrow()
-        slope, offset = fit_curve(seen["evidence"].to_numpy(), seen["label"].to_numpy())
+        of_text, of_words, offset = fit_curve(np.column_stack([seen["evidence"].to_numpy(), seen["worst_words"].to_numpy()]), seen["label"].to_numpy())
         scored = _evidence(docs, tables, ("doc_id",))
-        score = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
+        score = 1 / (1 + F.exp(-(F.col("evidence") * of_text + F.col("worst_words") * of_words + offset)))
     else:
         share = chosen.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
         scored, score = docs.select("doc_id", F.lit(0.0).alias("evidence")), F.lit(float(share))
