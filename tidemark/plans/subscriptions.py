@@ -122,6 +122,16 @@ INSTANCE_COLUMNS = [
 ]
 
 
+# Up to this many instances are named in the scans of a report that is restricted to some.
+FEW = 1000
+
+
+def narrowed(src: Sources, instances: DataFrame) -> tuple[Sources, bool]:
+    """The sources without rows of other instances, if ``instances`` are few enough to name, and whether they are."""
+    keys = [r[0] for r in instances.select(K).where(F.col(K).isNotNull()).distinct().limit(FEW + 1).collect()]
+    return (src.only(K, keys), True) if len(keys) <= FEW else (src, False)
+
+
 # --------------------------------------------------------------------------- heads
 def instance_heads(src: Sources, instances: DataFrame | None = None, how: str = "left", tuning: Tuning | None = None) -> DataFrame:
     """Instances with site, account and site-master account number.
@@ -284,7 +294,8 @@ def subscriptions_report(
     inst = instances if instances is not None else src.cols("subscriber_instance", *INSTANCE_COLUMNS)
     if sdp_instance_id is not None:
         inst = inst.where(F.col("sdp_instance_id") == F.lit(sdp_instance_id))
-    restricted = sdp_instance_id is not None or instances is not None
+        src, few = narrowed(src, inst)
+    restricted = instances is not None or sdp_instance_id is not None and not few
     ids = inst.select(F.col(K).alias("_only_k")).distinct() if restricted else None
     heads = instance_heads(src, inst, how="left", tuning=tuning)
     tails = version_tails(src, how="left", inclusive=True, by_component=True, tuning=tuning, ids=ids)
@@ -292,12 +303,16 @@ def subscriptions_report(
     return _combine(heads, tails, tuning)
 
 
-def legacy_rows(src: Sources, instances: DataFrame, tuning: Tuning | None = None) -> DataFrame:
-    """Legacy GX rows for the given instance rows (inner joins, strict overlap, instance-only keys)."""
+def legacy_rows(src: Sources, instances: DataFrame, tuning: Tuning | None = None, narrow: bool = False) -> DataFrame:
+    """Legacy GX rows for the given instance rows (inner joins, strict overlap, instance-only keys).
+
+    With ``narrow``, the scans look for these instances alone if they are few.
+    """
     tuning = tuning or Tuning.of(src.spark)
+    src, few = narrowed(src, instances) if narrow else (src, False)
     inst = instances.withColumn("product_offering_instance_id", resolve_id())
     heads = instance_heads(src, inst, how="inner", tuning=tuning)
-    ids = heads.select(F.col(K).alias("_only_k")).distinct()
+    ids = None if few else heads.select(F.col(K).alias("_only_k")).distinct()
     growth = tail_growth_hot_keys(src, tuning, ids)
     tails = version_tails(src, how="inner", inclusive=False, by_component=False, tuning=tuning, ids=ids, growth=growth)
     tails = tails.where("gx_flag").withColumn(
@@ -342,7 +357,7 @@ def legacy_rows(src: Sources, instances: DataFrame, tuning: Tuning | None = None
 def legacy_report(src: Sources, instance_id: str, tuning: Tuning | None = None) -> DataFrame:
     """GX history of the instances whose resolved id equals ``instance_id`` (28 columns)."""
     inst = src.cols("subscriber_instance", *INSTANCE_COLUMNS).where(resolved_id_equals(instance_id))
-    return legacy_rows(src, inst, tuning)
+    return legacy_rows(src, inst, tuning, narrow=True)
 
 
 def legacy_report_all_ids(src: Sources, tuning: Tuning | None = None) -> DataFrame:
@@ -354,4 +369,4 @@ def legacy_report_for_ids(src: Sources, ids: list[str], tuning: Tuning | None =
     """The legacy GX history for a list of identifiers in one run (a listed id never repeats rows)."""
     wanted = sorted({i for i in ids if i is not None})
     inst = src.cols("subscriber_instance", *INSTANCE_COLUMNS).where(resolve_id().isin(wanted))
-    return legacy_rows(src, inst, tuning)
+    return legacy_rows(src, inst, tuning, narrow=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -222,17 +223,26 @@ class Sources(Mapping):
         self.root = root
         self._overrides = dict(overrides or {})
         self._file_schemas: dict[str, T.StructType] = {}
+        self._wanted: dict[str, list] = {}
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        for column, values in self._wanted.items():
+            if column in dict(SCHEMAS[name]):
+                df = df.where(F.col(column).isin(values))
+        return df
 
     def _read(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         # Every call makes a fresh relation (so self-joins stay unambiguous); the
         # files' schema is inferred once per table.
         if name not in self._file_schemas:
             self._file_schemas[name] = self.spark.read.parquet(table_path(self.root, name)).schema
-        return read_table(self.spark, self.root, name, columns, self._file_schemas[name])
+        columns = list(columns or dict(SCHEMAS[name]))
+        keys = [c for c in self._wanted if c in dict(SCHEMAS[name]) and c not in columns]
+        return self._kept(read_table(self.spark, self.root, name, [*columns, *keys], self._file_schemas[name]), name).select(*columns)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._overrides:
-            return self._overrides[name]
+            return self._kept(self._overrides[name], name)
         if name not in SCHEMAS:
             raise KeyError(name)
         if self.root is None:
@@ -248,7 +258,7 @@ class Sources(Mapping):
     def cols(self, name: str, *columns: str) -> DataFrame:
         """The named columns of one source (pruned at the scan when read from files)."""
         if name in self._overrides:
-            return self._overrides[name].select(*columns)
+            return self[name].select(*columns)
         return self._read(name, columns)
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
@@ -256,4 +266,14 @@ class Sources(Mapping):
         merged.update(tables)
         out = Sources(self.spark, self.root, merged)
         out._file_schemas = dict(self._file_schemas)
+        out._wanted = dict(self._wanted)
+        return out
+
+    def only(self, column: str, values: list) -> "Sources":
+        """The same sources, where each table with this column keeps the rows that have one of a few values there.
+
+        The values are literals, so the scans skip the row groups that hold none of them.
+        """
+        out = self.with_tables()
+        out._wanted[column] = list(values)
         return out
