@@ -21,6 +21,7 @@ from tidemark.plans import order_views as _ov
 from tidemark.plans import orders as _orders
 from tidemark.plans import quality as _q
 from tidemark.plans import repair as _repair
+from tidemark.plans import retention as _ret
 from tidemark.plans import subscriptions as _subs
 from tidemark.plans import timelines as _lines
 from tidemark.session import warehouse as _warehouse
@@ -370,6 +371,11 @@ def identity_churn_by_account(spark: SparkSession, root: str) -> DataFrame:
     return _lines.identity_churn_by_account(Sources(spark, root))
 
 
+def disconnect_risk(spark: SparkSession, root: str, as_of: _dt.datetime = _dt.datetime(2024, 12, 31), days: int = 365) -> DataFrame:
+    """How likely each instance active at ``as_of`` is to be disconnected within ``days``, learned from earlier years."""
+    return _ret.disconnect_risk(Sources(spark, root), as_of, days)
+
+
 def minimum_term_status(spark: SparkSession, root: str) -> DataFrame:
     """When each instance's minimum subscription period ends, and the days owed at disconnection."""
     return _lines.minimum_term_status(Sources(spark, root))
