@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from tidemark.llm import decontamination, fingerprints, jaccard_join, line_dedup
+from tidemark.operators.materialize import ensure_checkpoint_dir
 
 
 def sentences(rng, n):
@@ -52,6 +54,17 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == components(texts, 4, 85)
 
 
+def test_part_keys_are_not_left_on_disk(spark, documents):
+    rng = random.Random(3)
+    rows = [(k, " ".join(str(rng.random()) for _ in range(400))) for k in range(300)]
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    before = size()
+    found = jaccard_join.near_duplicates(documents(rows), size=4, percent=85)
+    keys = sum(jaccard_join.part_keys(jaccard_join.Shingler(4).shingles(t.encode()), 85).nbytes for _, t in rows)
+    assert size() - before < keys / 2 and found.count() == len(rows)
+
+
 def test_groups_with_missing_or_repeated_ids_keep_one_each(spark, documents):
     rng = random.Random(6)
     a, b, c = (" ".join(sentences(rng, 12)) for _ in range(3))
