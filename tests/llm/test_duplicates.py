@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import decontamination, fingerprints, jaccard_join, line_dedup
@@ -90,6 +91,22 @@ def test_one_large_group_of_changed_copies(documents, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == components(texts, 4, 85)
 
 
+def test_large_groups_of_unlike_texts_are_not_compared_all_with_all(documents, monkeypatch):
+    """Each made-up text overlaps the next one, too little to be alike, so that all are one group in as many pieces."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    link, copies = jaccard_join._linked, []
+
+    def counted(texts, dealt, *rest):
+        copies.append(dealt.agg(F.sum(F.size("trees"))).first()[0])
+        return link(texts, dealt, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    rows = [(k, " ".join(f"w{x}" for x in range(15 * k, 15 * k + 100))) for k in range(200)]
+    found = jaccard_join.near_duplicates(documents(rows), size=4, percent=85).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(k, k) for k in range(200)}
+    assert len(copies) == 2 and copies[1] < 15 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_alike_sets_have_a_part_in_common(percent):
     rng, hashes = random.Random(percent), np.random.default_rng(percent)
