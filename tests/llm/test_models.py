@@ -7,10 +7,12 @@ import math
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tidemark.llm import katz, personal_data, quality, toxicity
 
@@ -181,3 +183,14 @@ def test_language_model_equals_plain_counting(documents):
 def test_language_model_of_odd_rows(documents, odd_rows):
     assert sorted(str(r.doc_id) for r in katz.score_texts(documents(odd_rows)).collect()) == sorted(str(k) for k, _ in odd_rows)
     assert katz.score_texts(documents([])).count() == 0
+
+
+def test_slab_needs_few_bytes_per_token():
+    words = random.Random(4).choices([f"w{k}".encode() for k in range(100)], k=500_000)
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([b" ".join(words)]), pa.array([True])], names=["doc_id", "text", "learn"])
+    row = next(katz.numbered([batch])).to_pylist()[0]
+    tracemalloc.start()
+    slab = katz.Slab(row["learn"], row["tokens"], row["hashes"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(slab.tokens) == len(words) + 1 and peak < 60 * len(words)
