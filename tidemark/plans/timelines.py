@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import interval_join
+from tidemark.operators.materialize import materialize
 from tidemark.operators.sequence import running_aggregate
-from tidemark.operators.skew import Tuning, salted_join
+from tidemark.operators.skew import Tuning, hot_keys, salted_join
 from tidemark.sources.tables import HISTORY_TABLES, Sources
 
 K = "unified_instance_id"
@@ -34,10 +35,11 @@ def in_force(df: DataFrame) -> DataFrame:
 
 def merged_periods(periods: DataFrame, by: list[str], tuning: Tuning) -> DataFrame:
     """For each ``by`` group, its periods ``start`` to ``end`` with those that overlap or touch made one."""
+    hot = hot_keys(periods, by, tuning)
     distinct = periods.select(*by, "start", "end").distinct()
-    reach = running_aggregate(distinct, by, ["start", "end"], [("_reach", "end", "max", False)], tuning=tuning)
+    reach = running_aggregate(distinct, by, ["start", "end"], [("_reach", "end", "max", False)], tuning=tuning, hot=hot)
     opened = reach.withColumn("_opens", F.when(F.col("start") <= F.col("_reach"), 0).otherwise(1))
-    numbered = running_aggregate(opened, by, ["start", "end"], [("_piece", "_opens", "sum", True)], tuning=tuning)
+    numbered = running_aggregate(opened, by, ["start", "end"], [("_piece", "_opens", "sum", True)], tuning=tuning, hot=hot)
     return numbered.groupBy(*by, "_piece").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_piece")
 
 
@@ -47,7 +49,8 @@ def set_timeline(periods: DataFrame, by: list[str], element: str, tuning: Tuning
     ``periods`` holds ``by``, ``element``, ``start`` and ``end``.
     """
     tuning = tuning or Tuning.of(periods.sparkSession)
-    merged = merged_periods(periods, [*by, element], tuning)
+    # stored, as the changes and the elements between them are both read from it
+    merged = materialize(merged_periods(periods, [*by, element], tuning))
     changes = merged.select(*by, F.col("start").alias("period_end")).union(merged.select(*by, "end")).distinct()
     stretches = running_aggregate(changes, by, ["period_end"], [("period_start", "period_end", "max", False)], tuning=tuning)
     filled = interval_join(stretches, merged, by, ("period_start", "period_end"), [element], how="inner", inclusive=False, period=("start", "end"), tuning=tuning)
