@@ -91,3 +91,14 @@ def test_snapshot_diff_counts_copies(spark):
     new = spark.createDataFrame([(1, "a"), (3, "c"), (3, "c")], "k int, v string")
     got = sorted(map(tuple, maintenance.snapshot_diff(old, new).collect()))
     assert got == [("appeared", 3, "c", 2), ("disappeared", 1, "a", 1), ("disappeared", 2, "b", 1)]
+
+
+def test_snapshot_diff_moves_rows_once(spark, capsys):
+    old = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (None, 1, None), (2, None, "c")], "k int, n int, v string")
+    new = spark.createDataFrame([(1, 1, "a"), (1, 2, "x"), (None, 1, None), (None, 1, None)], "k int, n int, v string")
+    expected = {("disappeared", 1, 2, "b", 1): 1, ("appeared", 1, 2, "x", 1): 1, ("appeared", None, 1, None, 1): 1, ("disappeared", 2, None, "c", 1): 1}
+    for near in (None, {"k": 1, "n": 2}):
+        found = maintenance.snapshot_diff(old, new, near)
+        found.explain()
+        assert capsys.readouterr().out.count("Exchange ") == 1
+        assert rows(found) == expected

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.materialize import materialize
-from tidemark.operators.skew import Tuning, hot_keys, salted_join
+from tidemark.operators.skew import Tuning, hot_keys, partitions_for, salted_join
 from tidemark.plans import orders as _orders
 from tidemark.plans import subscriptions as _subs
 from tidemark.sources.sinks import StoredTable
@@ -235,20 +235,25 @@ def subscriptions_report_incremental(previous: Sources, current: Sources, table_
     return table.read()
 
 
-def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+def snapshot_diff(old: DataFrame, new: DataFrame, near: Mapping[str, int] | None = None) -> DataFrame:
     """Rows that appeared in or disappeared from a stored table between two versions.
 
     Rows compare whole (NULL equals NULL) as multisets: ``change`` is
     ``appeared`` or ``disappeared`` and ``copies`` how many more copies the newer
     (or older) version holds.
+
+    Both versions move once, together. ``near`` names columns by which stored rows lie in order, each with a step (1: every value is its own): rows
+    in the same steps move side by side, so that what they repeat is compressed. Small steps in one of them keep
+    a frequent value of another out of one task.
     """
     cols = old.columns
-    a = old.groupBy(*cols).agg(F.count(F.lit(1)).alias("_old"))
-    b = new.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_new"))
-    cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in cols])
-    j = a.join(b, cond, "full")
-    d = F.coalesce(b["_new"], F.lit(0)) - F.coalesce(a["_old"], F.lit(0))
-    out = j.select(*[F.coalesce(a[c], b[c]).alias(c) for c in cols], d.alias("_d")).where(F.col("_d") != 0)
+    both = old.withColumn("_d", F.lit(-1).cast("long")).unionByName(new.select(*cols, F.lit(1).cast("long").alias("_d")))
+    steps = [f"_step_{c}" for c in near or {}]
+    if near:
+        both = both.withColumns({s: F.floor(F.col(c) / n) if n > 1 else F.col(c) for s, (c, n) in zip(steps, near.items(), strict=True)})
+        partitions = partitions_for(old.sparkSession, both.count(), Tuning.of(old.sparkSession))
+        both = both.repartition(partitions, *steps) if partitions else both.repartition(*steps)
+    out = both.groupBy(*steps, *cols).agg(F.sum("_d").alias("_d")).where(F.col("_d") != 0)
     return out.select(
         F.when(F.col("_d") > 0, "appeared").otherwise("disappeared").alias("change"),
         *cols, F.abs("_d").cast("long").alias("copies"),
@@ -258,4 +263,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 def report_snapshot_diff(table_path_: str, spark: SparkSession, older_seq: int, newer_seq: int | None = None) -> DataFrame:
     """Change log between two committed versions of a stored report (by commit sequence)."""
     t = StoredTable(spark, table_path_)
-    return snapshot_diff(t.read_version(older_seq), t.read_version(newer_seq) if newer_seq else t.read())
+    old, new = t.read_version(older_seq), t.read_version(newer_seq) if newer_seq else t.read()
+    # reports hold the changes of an entity one after the other
+    key = next((k for k in (K, OK) if {k, "change_order"} <= {*old.columns}), None)
+    return snapshot_diff(old, new, {key: 1, "change_order": 1000} if key else None)
