@@ -126,3 +126,17 @@ def test_resampling_equals_plain_counting(spark, documents, odd_rows, monkeypatc
 
 def test_resampling_an_empty_table(spark, documents):
     assert resampling.resample(documents([]), documents([])).collect() == []
+
+
+def test_resampling_reads_texts_twice(spark, documents):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents([(k, f"word {k} " * 20) for k in range(50)])
+    found = resampling.resample(docs.mapInArrow(counted, docs.schema), documents([(0, "a word")]))
+    assert found.count() == 50
+    assert read.value == 100  # once for the counts and once for the weights
