@@ -18,7 +18,7 @@ from tidemark.functions.ids import all_true, gx_flag
 from tidemark.functions.periods import in_force_at, never_null, overlaps
 from tidemark.operators.joins import enrich, interval_join
 from tidemark.operators.sequence import change_sequence, running_aggregate
-from tidemark.operators.skew import Tuning, hot_keys
+from tidemark.operators.skew import Tuning, fit_shuffles, hot_keys
 from tidemark.plans.subscriptions import ANCHOR, K, instance_heads, products, version_tails
 from tidemark.sources.tables import HISTORY_TABLES, Sources
 
@@ -49,6 +49,7 @@ def version_pairs(src: Sources, other: str, inclusive: bool, by_component: bool,
     has_component = other != "terminal"
     ocols = ([] if by_component or not has_component else ["component_id"]) + OTHER_COLUMNS[other]
     x = src.cols(table, *(keys if by_component else [K]), *([c for c in ocols if c not in keys]), FROM, TO, "is_current_record")
+    fit_shuffles(src.spark, src.rows("product_version", table), tuning)
     hot = hot_keys(src.cols("product_version", K).union(src.cols(table, K)), [K], tuning)
     mapping = {}
     for c in ocols:
