@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.materialize import materialize
-from tidemark.operators.skew import Tuning, hot_keys, partitions_for, salted_join
+from tidemark.operators.skew import Tuning, fit_shuffles, hot_keys, partitions_for, salted_join
 from tidemark.plans import orders as _orders
 from tidemark.plans import subscriptions as _subs
 from tidemark.sources.sinks import StoredTable
 from tidemark.sources.tables import (
     ALL_TABLES,
+    HISTORY_TABLES,
     LOOKUP_KEYS,
     ORDER_TABLES,
     SCHEMAS,
@@ -224,6 +225,7 @@ def subscriptions_report_incremental(previous: Sources, current: Sources, table_
     in one commit. Returns the stored report.
     """
     spark = current.spark
+    fit_shuffles(spark, current.rows(*HISTORY_TABLES.values()), Tuning.of(spark))
     table = StoredTable(spark, table_path_)
     if not table.exists():
         table.replace(_subs.subscriptions_report(previous))
