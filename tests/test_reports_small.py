@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from small import day, sources
 
+from tidemark.operators.skew import Tuning
 from tidemark.plans.orders import orders_report
 from tidemark.plans.subscriptions import legacy_report, subscriptions_report
+from tidemark.sources.tables import ORDER_TABLES, Sources
 
 
 def subscriber_case(spark):
@@ -104,6 +106,33 @@ def test_orders_report_hand_worked(spark):
     ]
 
 
+def uneven_orders(spark):
+    """One busy instance, some with lookups or orders only, orders without an instance, and rows that come twice."""
+    orders = [{"product_instance_id": k, "sigma_order_number": n, "order_date": day(n % 9 + 1) if n % 4 else None}
+              for n, k in enumerate(["A"] * 12 + [None] * 7 + ["B", "B", "C"])]
+    sites = [{"product_instance_id": k, "remote_site_id": f"s{n}"} for n, k in enumerate(["A", "A", "A", "B", "D", None])]
+    return sources(
+        spark, service_orders=orders + orders[:14], package_site=sites + sites[:1],
+        package_customer=[{"product_instance_id": "A", "customer_folder": f"c{n}"} for n in range(4)],
+        offering_instance=[{"product_instance_id": "C", "product_offering_id": None}],
+    )
+
+
+def test_orders_report_is_the_same_however_instances_are_split(spark):
+    src = uneven_orders(spark)
+    whole, split = (sorted(map(str, orders_report(src, tuning=Tuning(rows_per_task=n)).collect())) for n in (10**6, 3))
+    # A: 24 orders with 4 x 4 lookup combinations
+    assert whole == split and len(whole) == 24 * 16 + 9 + 2 + 1
+
+
+def test_orders_report_reads_each_table_once_after_counting(spark, scratch):
+    src = uneven_orders(spark)
+    for t in ORDER_TABLES:
+        src[t].write.parquet(f"{scratch}/{t}.parquet")
+    plan = orders_report(Sources(spark, scratch), tuning=Tuning())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(ORDER_TABLES)
+
+
 def test_extra_source_column_changes_nothing(spark):
     src = subscriber_case(spark)
     wider = src.with_tables(product_version=src["product_version"].withColumn("unused", src["product_version"]["component_id"] * 2))

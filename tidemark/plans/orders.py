@@ -15,7 +15,8 @@ order table, before any fan-out), rank the lookup combinations of each instance
 ``(order_rank - 1) * f + combo_rank``. That is the row number under the order
 ``(order_date, order columns, lookup columns)``. No window runs over the
 fanned-out rows. One aggregate counts each instance's rows in every table, which gives the factor ``f`` and tells
-where joins multiply rows. Instances with many rows, in whichever table, are split there (see ``operators.skew``).
+where joins multiply rows. It is stored, since several steps need it. Instances with many rows, in whichever table, are split
+there (see ``operators.skew``).
 Among equal order dates the remaining order columns decide, then the lookup
 columns, with NULLs first, so reruns give the same rows.
 """
@@ -28,8 +29,9 @@ from operator import add, mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.materialize import materialize
 from tidemark.operators.sequence import change_sequence
-from tidemark.operators.skew import Tuning, hot_keys, hot_pairs, salted_join
+from tidemark.operators.skew import Tuning, hot_from_counts, hot_keys, hot_pairs, salted_join
 from tidemark.sources.tables import Sources
 
 KEY = "product_instance_id"
@@ -60,20 +62,30 @@ def lookup_counts(orders: DataFrame, lookups: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tagged).groupBy(KEY).agg(*[F.count_if(F.col("_table") == i).alias(n) for i, n in enumerate(names)])
 
 
-def lookup_combinations(counts: DataFrame, lookups: list[DataFrame], tuning: Tuning) -> DataFrame:
+def heavy_instances(counts: DataFrame, lookups: int, tuning: Tuning) -> DataFrame:
+    """The rows of ``lookup_counts`` whose instance may fill more than one task in some step, at most ``max_hot_keys`` of them.
+
+    No step gives an instance more rows than the report does, so those with few report rows are never split.
+    """
+    rows = reduce(mul, [F.greatest(F.col(n), F.lit(1)).cast("double") for n in ["_orders", *(f"_n{i}" for i in range(lookups))]])
+    return hot_from_counts(counts.withColumn("_all", F.least(rows, F.lit(2.0**62))), counts.columns, "_all", tuning).select(*counts.columns)
+
+
+def lookup_combinations(counts: DataFrame, heavy: DataFrame, lookups: list[DataFrame], tuning: Tuning) -> DataFrame:
     """Per product instance, every combination of its rows in the lookups.
 
     A lookup without rows contributes one NULL row, as a chain of left joins would
     (instances with no lookup row at all get no combination: their orders stay
-    NULL-filled). Adds ``_combo_rank`` and ``_f`` (combinations of the instance).
+    NULL-filled). Adds ``_combo_rank`` and ``_f`` (combinations of the instance). ``heavy`` has the counts of the
+    instances that may need splitting.
     """
     combos, so_far = counts.where(" + ".join(f"_n{i}" for i in range(len(lookups))) + " > 0").select(KEY), F.lit(1.0)
     for i, lookup in enumerate(lookups):
-        hot = hot_pairs(counts.withColumn("_so_far", so_far), [KEY], "_so_far", f"_n{i}", tuning)
+        hot = hot_pairs(heavy.withColumn("_so_far", so_far), [KEY], "_so_far", f"_n{i}", tuning)
         combos = salted_join(combos, lookup.withColumnRenamed(KEY, "_k"), [(KEY, "_k")], "left", hot=hot, tuning=tuning).drop("_k")
         so_far = so_far * F.greatest(F.col(f"_n{i}"), F.lit(1))
     sizes = counts.select(F.col(KEY).alias("_k"), so_far.cast("long").alias("_f"))
-    hot = hot_pairs(counts.withColumn("_all", so_far), [KEY], "_all", "_orders", tuning).drop("_right_salts")
+    hot = hot_pairs(heavy.withColumn("_all", so_far), [KEY], "_all", "_orders", tuning).drop("_right_salts")
     ranked = change_sequence(combos, [KEY], combos.columns[1:], name="_combo_rank", tuning=tuning, hot=hot)
     return salted_join(ranked, sizes, [(KEY, "_k")], "left", hot=hot, tuning=tuning).drop("_k")
 
@@ -100,12 +112,13 @@ def orders_with_lookups(
     ]
     if keys is not None:
         lookups = [df.join(keys, df[KEY] == keys["_only_k"], "left_semi") for df in lookups]
-    counts = lookup_counts(orders, lookups)
+    counts = materialize(lookup_counts(orders, lookups))
+    heavy = heavy_instances(counts, len(lookups), tuning)
     every = reduce(mul, [F.greatest(F.col(f"_n{i}"), F.lit(1)).cast("double") for i in range(len(lookups))])
-    ranked = number_orders(orders, hot=hot_keys(orders, [KEY], tuning))
-    right = lookup_combinations(counts, lookups, tuning).withColumnRenamed(KEY, "_kl")
+    ranked = number_orders(orders, hot=hot_keys(heavy, [KEY], tuning, weight=F.col("_orders")))
+    right = lookup_combinations(counts, heavy, lookups, tuning).withColumnRenamed(KEY, "_kl")
     known = F.when(reduce(add, [F.col(f"_n{i}") for i in range(len(lookups))]) > 0, every).otherwise(0)
-    hot = hot_pairs(counts.withColumn("_f", known), [KEY], "_orders", "_f", tuning)
+    hot = hot_pairs(heavy.withColumn("_f", known), [KEY], "_orders", "_f", tuning)
     joined = salted_join(ranked, right, [(KEY, "_kl")], "left", hot=hot, tuning=tuning)
     return joined.withColumn(
         "change_order",
