@@ -6,12 +6,14 @@ import collections
 
 import pytest
 from pyspark.sql import functions as F
-from small import day, sources
+from small import day, sources, table
 
+from tidemark.operators.skew import Tuning, hot_keys
 from tidemark.plans import maintenance
 from tidemark.plans.orders import orders_report
 from tidemark.plans.subscriptions import subscriptions_report
 from tidemark.sources.sinks import StoredTable
+from tidemark.sources.tables import SUBSCRIBER_TABLES, Sources
 
 
 def rows(df):
@@ -65,6 +67,41 @@ def test_subscriptions_incremental_equals_full_rebuild(spark, scratch):
     assert rows(out) == rows(subscriptions_report(cur))
 
 
+def test_subscriptions_incremental_with_repeated_and_empty_rows(spark, scratch):
+    from test_reports_small import subscriber_case
+
+    case = subscriber_case(spark)
+    bare = table(spark, "subscriber_instance", [{"unified_instance_id": 3}, {"unified_instance_id": 4, "provisioning_account_id": 7}])
+    cur = case.with_tables(**{t: case[t].unionByName(case[t]) for t in SUBSCRIBER_TABLES})
+    cur = cur.with_tables(subscriber_instance=cur["subscriber_instance"].unionByName(bare))
+    path = f"{scratch}/repeated"
+    out = maintenance.subscriptions_report_incremental(case, cur, path)
+    assert rows(out) == rows(subscriptions_report(cur))
+    # 2 comes twice, 3 once, and the account of 4 twice; none has a product version
+    assert sorted(map(tuple, out.where("unified_instance_id > 1").select("unified_instance_id", "change_order").collect())) == [(2, 1), (2, 2), (3, 1), (4, 1), (4, 2)]
+
+
+def test_subscriptions_report_reads_lookups_once(spark, scratch):
+    from test_reports_small import subscriber_case
+
+    case = subscriber_case(spark)
+    for t in SUBSCRIBER_TABLES:
+        case[t].write.parquet(f"{scratch}/{t}.parquet")
+    report = subscriptions_report(Sources(spark, scratch))
+    # all that the last step needs is stored by then
+    assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+    assert rows(report) == rows(subscriptions_report(case))
+
+
+def test_busy_keys_of_a_report_are_found_from_its_numbering(spark):
+    counts = {"A": 9, "B": 4, "C": 5, None: 6}
+    report = spark.createDataFrame([(k, n + 1) for k, rows_ in counts.items() for n in range(rows_)], "k string, change_order bigint")
+    tuning = Tuning(rows_per_task=4)
+    found = maintenance.numbered_hot_keys(report, "k", tuning)
+    assert rows(found) == rows(hot_keys(report, ["k"], tuning)) == {("A", 9, 3): 1, ("C", 5, 2): 1, (None, 6, 2): 1}
+    assert maintenance.numbered_hot_keys(report, "k", Tuning(rows_per_task=9)).isEmpty()
+
+
 def test_refresh_and_staging(spark, scratch):
     src = order_case(spark, True)
     summary = {r.report: (r.row_count, r.column_count) for r in maintenance.refresh_reports(src, f"{scratch}/r").collect()}

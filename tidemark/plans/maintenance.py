@@ -159,12 +159,22 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return j.where(~(seen_both & same)).select(F.coalesce(a["_fk"], b["_fk"]).alias("_ck"))
 
 
+def numbered_hot_keys(report: DataFrame, key: str, tuning: Tuning) -> DataFrame:
+    """``hot_keys`` of a stored report, whose ``change_order`` numbers the rows of each key from 1.
+
+    Only keys with many rows have high numbers, so the scan passes over files without any. The first row beyond ``rows_per_task``
+    stands for those before it.
+    """
+    number, limit = F.col("change_order"), tuning.rows_per_task
+    return hot_keys(report.where(number > limit), [key], tuning, weight=F.when(number == limit + 1, limit + 1).otherwise(1))
+
+
 def _merge(table: StoredTable, key: str, changed: DataFrame, recomputed: DataFrame, **info) -> int | None:
     """Replace the rows of changed keys in one commit; returns the version's number, or None when nothing changed."""
     if changed.limit(1).count() == 0:
         return None
     current = table.read()
-    hot = hot_keys(current.select(key), [key], Tuning.of(current.sparkSession))
+    hot = numbered_hot_keys(current, key, Tuning.of(current.sparkSession))
     keep = salted_join(current, changed, [(key, "_ck")], "left_anti", hot=hot, null_safe=True)
     merged = keep.unionByName(recomputed.select(*current.columns))
     return table.replace(merged, **info)
@@ -231,7 +241,7 @@ def subscriptions_report_incremental(previous: Sources, current: Sources, table_
         table.replace(_subs.subscriptions_report(previous))
     changed = materialize(affected_instances(previous, current))
     inst = current.cols("subscriber_instance", *_subs.INSTANCE_COLUMNS)
-    touched = inst.join(changed, inst[K] == changed["_ck"], "left_semi")
+    touched = materialize(inst.join(changed, inst[K] == changed["_ck"], "left_semi"))
     rebuilt = _subs.subscriptions_report(current, instances=touched)
     _merge(table, K, changed, rebuilt)
     return table.read()
