@@ -13,7 +13,7 @@ from tidemark.plans import maintenance
 from tidemark.plans.orders import orders_report
 from tidemark.plans.subscriptions import subscriptions_report
 from tidemark.sources.sinks import StoredTable
-from tidemark.sources.tables import SUBSCRIBER_TABLES, Sources
+from tidemark.sources.tables import ORDER_TABLES, SUBSCRIBER_TABLES, Sources
 
 
 def rows(df):
@@ -55,6 +55,24 @@ def test_orders_incremental_equals_full_rebuild(spark, scratch):
     assert table.current()["seq"] == seq
 
 
+def test_orders_incremental_reads_changed_orders_once(spark, scratch, monkeypatch):
+    case, plans, replace = order_case(spark, True), [], StoredTable.replace
+    for t in ORDER_TABLES:
+        case[t].write.parquet(f"{scratch}/{t}.parquet")
+
+    def noted(self, df, **info):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace(self, df, **info)
+
+    monkeypatch.setattr(StoredTable, "replace", noted)
+    cur = Sources(spark, scratch)
+    prev = cur.with_tables(service_orders=cur["service_orders"].where(F.col("order_date") > F.lit(day(2))))
+    out = maintenance.orders_report_incremental(prev, cur, f"{scratch}/once")
+    assert rows(out) == rows(orders_report(case))
+    # the merge reads the stored report and the three lookups, but takes the orders as they were stored
+    assert len(plans) == 2 and plans[1].count("FileScan parquet [") == len(ORDER_TABLES) - 1
+
+
 def test_subscriptions_incremental_equals_full_rebuild(spark, scratch):
     from test_reports_small import subscriber_case
 

orders_report_incremental: look up the orders of changed product instances once

Symptom: the refresh read all service orders and joined them to the changed product instances twice.
Evidence: the orders to recompute were looked up to count them per product instance, and looked up anew for the report itself. Both plans held a scan of service_orders and a join with the changed ids.
Fix: the orders of changed product instances are stored once, and both steps read the stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1922 -> 859 s, shuffle 5.91 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.83 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 573 -> 573 MB; at 6 GB of input CPU 8771 -> 3717 s, shuffle 42.80 -> 27.21 GB, spill 0.37 -> 0.00 GB, read 36.11 -> 14.14 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 940 -> 605 MB; with hot keys, at 1 GB of input CPU 1596 -> 967 s, shuffle 6.36 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 1.80 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -199,7 +199,7 @@ def orders_report_incremental(previous: Sources, current: Sources, table_path_:
     changed = materialize(reduce(DataFrame.unionByName, parts).distinct())
     orders = current.cols("service_orders", *_orders.ORDER_COLUMNS)
     hot = hot_keys(orders.select(OK), [OK], Tuning.of(spark))
-    affected = salted_join(orders, changed, [(OK, "_ck")], "left_semi", hot=hot, null_safe=True)
+    affected = materialize(salted_join(orders, changed, [(OK, "_ck")], "left_semi", hot=hot, null_safe=True))
     keys = changed.select(F.col("_ck").alias("_only_k"))
     rebuilt = _orders.orders_with_lookups(current, affected, keys=keys).select(
         OK, "sigma_order_number", "order_type", F.col("order_subtype").alias("modify_order_type"), "order_date",
